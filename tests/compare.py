@@ -14,7 +14,7 @@ def normalise(v, digits: int = 6):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, np.generic):
         v = v.item()
