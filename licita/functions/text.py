@@ -58,3 +58,8 @@ def clean_nit(c) -> Column:
     head = F.substring_index(_col(c), "-", 1)
     digits = F.regexp_replace(head, r"[^0-9]", "")
     return F.when(F.length(digits) > 0, digits)
+
+
+def match_key(c) -> Column:
+    """Place names compared ignoring case, accents and surrounding blanks."""
+    return strip_accents(F.lower(F.trim(_col(c))))
