@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from licita.functions.timeparse import time_text
 from licita.operators.joins import null_safe_on, small_side
 from licita.operators.latest import newest_first, non_null_keys, with_version
-from licita.operators.upsert import create_keyed_table, upsert
+from licita.operators.upsert import create_keyed_table, read_if_present, upsert
 from licita.plans.common import FETCHED, archive, latest_awards
 from licita.plans.profile import counts_per_day
 from licita.plans.star import build_star
@@ -128,12 +128,7 @@ def refresh_archive(
 
     An empty or missing archive is backfilled with every fetched row up to ``as_of``.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        stored = None
+    stored = read_if_present(spark, path)
     end = _end_of_day(as_of)
     if stored is None:
         latest = None
