@@ -6,6 +6,8 @@ when it reads ``yyyy-MM-dd``, optionally followed by ``T``, ``HH:mm:ss``, a frac
 the ``Z`` is dropped and the wall-clock value kept as written. Anything else is null.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,26 @@ def utc_time(c) -> Column:
 def version_time(last_published, published) -> Column:
     """The version of a record: its last-publication time, else its publication time."""
     return F.coalesce(time_text(last_published), time_text(published))
+
+
+def _day(value) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.datetime.fromisoformat(str(value)).date()
+
+
+def text_on_or_after(c, bound) -> Column:
+    """A test on the raw text implied by ``time_text(c) >= bound``.
+
+    Text that parses starts with a ``yyyy-MM-dd`` date, so a value on or after ``bound`` also
+    compares at least ``bound``'s day as text. Unlike the parse, this comparison reaches the
+    Parquet reader, which skips row groups whose text range lies below it.
+    """
+    return _col(c) >= F.lit(_day(bound).isoformat())
+
+
+def text_on_or_before(c, bound) -> Column:
+    """A test on the raw text implied by ``time_text(c) <= bound`` (see ``text_on_or_after``)."""
+    return _col(c) < F.lit((_day(bound) + dt.timedelta(days=1)).isoformat())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from licita.functions.timeparse import time_text, version_time
+from licita.functions.timeparse import text_on_or_after, time_text, version_time
 from licita.schema import LAST_PUBLISHED, PUBLISHED
 
 
@@ -28,10 +28,13 @@ def with_version(df: DataFrame, name: str = "version") -> DataFrame:
 def published_since(df: DataFrame, cutoff: str, published_as: str = "publicado") -> DataFrame:
     """Rows whose parsed publication time is on or after ``cutoff``; null dates fall out.
 
-    The parsed time is kept as ``published_as`` for later calendar grouping.
+    The parsed time is kept as ``published_as`` for later calendar grouping. A weaker test on
+    the raw text goes first so that the Parquet scan can skip data before the cutoff.
     """
-    return df.withColumn(published_as, time_text(PUBLISHED)).where(
-        F.col(published_as) >= F.lit(cutoff).cast("timestamp_ntz")
+    return (
+        df.where(text_on_or_after(PUBLISHED, cutoff))
+        .withColumn(published_as, time_text(PUBLISHED))
+        .where(F.col(published_as) >= F.lit(cutoff).cast("timestamp_ntz"))
     )
 
 

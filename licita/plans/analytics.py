@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from licita.functions.numbers import money, whole_number
 from licita.functions.text import clean_nit, fold_text, match_key
 from licita.operators.inequality import herfindahl
-from licita.operators.joins import small_side
 from licita.plans.common import TERRITORIES, archive, latest_awards, latest_processes
 from licita.schema import STAR_CUTOFF
 from licita.sources.tables import read_table
@@ -129,7 +128,7 @@ def territorial_spending_per_capita(
 ) -> DataFrame:
     """Awarded value per inhabitant of each department of the territory lookup."""
     f = _latest(spark, tables_dir, cutoff)
-    spent = small_side(value_by_department_name(f))
+    spent = value_by_department_name(f)
     d = departments(spark, tables_dir)
     joined = d.join(spent, "_clave", "left")
     valor = F.coalesce(F.col("valor"), F.lit(0)).cast("decimal(38,2)")
@@ -172,7 +171,7 @@ def spending_gini_across_municipalities(
         match_key("departamento").alias("_dep"),
         match_key("municipio").alias("_mun"),
     )
-    x = towns.join(small_side(spent), ["_dep", "_mun"], "left").select(
+    x = towns.join(spent, ["_dep", "_mun"], "left").select(
         "codigo_departamento",
         "codigo_municipio",
         F.coalesce(F.col("_v").cast("double"), F.lit(0.0)).alias("x"),

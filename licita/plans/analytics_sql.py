@@ -40,10 +40,11 @@ v AS (SELECT codigo_entidad, nit_del_proveedor_adjudicado AS nit, {VALUE} AS v F
       WHERE {VALUE} > 0 AND nit_del_proveedor_adjudicado IS NOT NULL),
 s AS (SELECT codigo_entidad, nit, sum(v) AS v FROM v GROUP BY 1, 2),
 t AS (SELECT codigo_entidad, sum(v) AS total FROM s GROUP BY 1)
-SELECT codigo_entidad, CAST(t.total AS DECIMAL(38,2)) AS total, count(*) AS proveedores,
+SELECT s.codigo_entidad, CAST(t.total AS DECIMAL(38,2)) AS total, count(*) AS proveedores,
   sum(power(CAST(s.v AS DOUBLE) / CAST(t.total AS DOUBLE), 2)) AS hhi,
   max(CAST(s.v AS DOUBLE) / CAST(t.total AS DOUBLE)) AS cuota_max
-FROM s JOIN t USING (codigo_entidad) GROUP BY codigo_entidad, t.total"""
+FROM s JOIN t ON s.codigo_entidad IS NOT DISTINCT FROM t.codigo_entidad
+GROUP BY s.codigo_entidad, t.total"""
 
 COMPETITION_BY_MODALITY_SQL = f"""WITH {LATEST_PROCESSES_CTE},
 c AS (SELECT modalidad_de_contratacion, {counter_sql('respuestas_al_procedimiento')} AS resp,

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from licita.functions.timeparse import time_text
+from licita.functions.timeparse import text_on_or_after, text_on_or_before, time_text
 from licita.operators.joins import null_safe_on, small_side
 from licita.operators.latest import newest_first, non_null_keys, with_version
 from licita.operators.upsert import create_keyed_table, read_if_present, upsert
@@ -98,9 +98,13 @@ def rows_to_load(
     """Fetched rows in ``[start, end]`` that repeat no stored row and no earlier fetched row
     (by load id) on all source fields, nulls equal."""
     t = time_text(PUBLISHED)
-    in_window = t <= F.lit(end).cast("timestamp_ntz")
+    in_window = text_on_or_before(PUBLISHED, end) & (t <= F.lit(end).cast("timestamp_ntz"))
     if start is not None:
-        in_window = in_window & (t >= F.lit(start).cast("timestamp_ntz"))
+        in_window = (
+            in_window
+            & text_on_or_after(PUBLISHED, start)
+            & (t >= F.lit(start).cast("timestamp_ntz"))
+        )
     candidates = fetched.where(in_window)
     first = Window.partitionBy(*SOURCE_FIELDS).orderBy(F.col("registro_id").asc())
     candidates = (
@@ -110,9 +114,10 @@ def rows_to_load(
     if start is not None and "anio" in stored.columns:
         nearby = stored.where(from_partition(start))
     if start is not None:
-        nearby = nearby.where(t >= F.lit(start).cast("timestamp_ntz"))
+        nearby = nearby.where(
+            text_on_or_after(PUBLISHED, start) & (t >= F.lit(start).cast("timestamp_ntz"))
+        )
     nearby = nearby.select(*[F.col(c).alias(f"_s_{c}") for c in SOURCE_FIELDS]).distinct()
-    nearby = small_side(nearby)
     cond = null_safe_on(candidates, nearby, [(c, f"_s_{c}") for c in SOURCE_FIELDS])
     return candidates.join(nearby, cond, "left_anti")
 
@@ -189,7 +194,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(None).cast("string").alias("tipo"),
         )
     late = fetched.where(t <= F.lit(top).cast("timestamp_ntz")).withColumn("dia", F.to_date(t))
-    probe = small_side(late.select("registro_id", *SOURCE_FIELDS))
+    probe = late.select("registro_id", *SOURCE_FIELDS)
     full = stored.select(*[F.col(c).alias(f"_s_{c}") for c in SOURCE_FIELDS])
     repeated = (
         full.join(probe, null_safe_on(probe, full, [(c, f"_s_{c}") for c in SOURCE_FIELDS]))
@@ -197,7 +202,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     ids = stored.select(F.col("id_del_proceso").alias("_sid")).where("_sid is not null").distinct()
-    probe_ids = small_side(late.select("registro_id", "id_del_proceso"))
+    probe_ids = late.select("registro_id", "id_del_proceso")
     revised = (
         ids.join(probe_ids, ids["_sid"] == probe_ids["id_del_proceso"])
         .select(F.col("registro_id").alias("_rev"))

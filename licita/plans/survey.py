@@ -121,7 +121,7 @@ def department_features(
     f = latest_awards(archive(spark, tables_dir), cutoff).withColumn(
         "valor", money("valor_total_adjudicacion")
     )
-    spent = small_side(value_by_department_name(f))
+    spent = value_by_department_name(f)
     d = departments(spark, tables_dir).join(spent, "_clave", "left")
     h = households(spark, tables_dir)
     w = F.col("factor_expansion")
