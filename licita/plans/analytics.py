@@ -246,3 +246,90 @@ def approx_award_value_quantiles(
             ["p25", "p50", "p75", "p99"]
         )],
     )
+
+
+def _known_place(c: str) -> F.Column:
+    """A place is known when present and not the ``No Definido`` placeholder."""
+    return F.col(c).isNotNull() & (match_key(c) != F.lit("no definido"))
+
+
+def awards_by_buyer_municipality(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF
+) -> DataFrame:
+    """Awarded value, awards and value per inhabitant for every municipality of the territory
+    lookup, matching the buyer's (department, city) text ignoring case and accents; a
+    municipality without matched awards shows zero.
+
+    The awards are summed per spelling, then per match key, before the join, so the lookup
+    meets one row per place however many awards a place holds.
+    """
+    f = _latest(spark, tables_dir, cutoff)
+    per_text = f.groupBy("departamento_entidad", "ciudad_entidad").agg(
+        F.sum("valor").alias("_v"), F.count(F.lit(1)).alias("_n")
+    )
+    spent = per_text.groupBy(
+        match_key("departamento_entidad").alias("_dep"), match_key("ciudad_entidad").alias("_mun")
+    ).agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n"))
+    towns = read_table(spark, tables_dir, TERRITORIES).select(
+        "codigo_departamento",
+        "codigo_municipio",
+        "departamento",
+        "municipio",
+        "poblacion",
+        match_key("departamento").alias("_dep"),
+        match_key("municipio").alias("_mun"),
+    )
+    valor = F.coalesce(F.col("_v"), F.lit(0)).cast("decimal(38,2)")
+    return towns.join(spent, ["_dep", "_mun"], "left").select(
+        "codigo_departamento",
+        "codigo_municipio",
+        "departamento",
+        "municipio",
+        "poblacion",
+        valor.alias("valor"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("adjudicaciones"),
+        (valor.cast("double") / F.col("poblacion")).alias("per_capita"),
+    )
+
+
+def supplier_location_mismatch(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF
+) -> DataFrame:
+    """Per department of the territory lookup: awards whose buyer sits there and whose supplier
+    sits in another department, and their share of the awards and of the awarded value.
+
+    Only awards with both departments known count (present and not ``No Definido``); the two
+    are compared ignoring case and accents. A department without such awards shows zeros.
+    """
+    f = _latest(spark, tables_dir, cutoff).where(
+        _known_place("departamento_entidad") & _known_place("departamento_proveedor")
+    )
+    away = match_key("departamento_entidad") != match_key("departamento_proveedor")
+    valor = F.coalesce(F.col("valor"), F.lit(0))
+    per_text = f.groupBy("departamento_entidad", away.alias("_fuera")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(valor).alias("_v")
+    )
+    per_key = per_text.groupBy(match_key("departamento_entidad").alias("_clave")).agg(
+        F.sum("_n").alias("adjudicaciones"),
+        F.sum(F.when(F.col("_fuera"), F.col("_n")).otherwise(0)).alias("fuera"),
+        F.sum("_v").alias("_total"),
+        F.sum(F.when(F.col("_fuera"), F.col("_v")).otherwise(0)).alias("_fuera_v"),
+    )
+    d = departments(spark, tables_dir).select("codigo_departamento", "departamento", "_clave")
+    j = d.join(per_key, "_clave", "left")
+    total = F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(38,2)")
+    fuera_v = F.coalesce(F.col("_fuera_v"), F.lit(0)).cast("decimal(38,2)")
+    n = F.coalesce(F.col("adjudicaciones"), F.lit(0)).cast("bigint")
+    n_away = F.coalesce(F.col("fuera"), F.lit(0)).cast("bigint")
+    return j.select(
+        "codigo_departamento",
+        "departamento",
+        n.alias("adjudicaciones"),
+        n_away.alias("fuera"),
+        total.alias("valor"),
+        fuera_v.alias("valor_fuera"),
+        F.when(n > 0, n_away.cast("double") / n.cast("double")).alias("cuota_fuera"),
+        F.when(total != 0, fuera_v.cast("double") / total.cast("double")).alias(
+            "cuota_valor_fuera"
+        ),
+    )

@@ -152,3 +152,31 @@ x AS (SELECT CAST(valor AS DOUBLE) / poblacion AS per_capita, tasa
       WHERE valor IS NOT NULL AND tasa IS NOT NULL)
 SELECT count(*) AS departamentos, corr(per_capita, tasa) AS correlacion,
   regr_slope(tasa, per_capita) AS pendiente FROM x"""
+
+AWARDS_BY_BUYER_MUNICIPALITY_SQL = f"""WITH {LATEST_AWARDS_CTE},
+spent AS (SELECT {key_sql('departamento_entidad')} AS dk, {key_sql('ciudad_entidad')} AS mk,
+            sum({VALUE}) AS v, count(*) AS n FROM f GROUP BY 1, 2)
+SELECT t.codigo_departamento, t.codigo_municipio, t.departamento, t.municipio, t.poblacion,
+  CAST(coalesce(s.v, 0) AS DECIMAL(38,2)) AS valor, coalesce(s.n, 0) AS adjudicaciones,
+  CAST(coalesce(s.v, 0) AS DOUBLE) / t.poblacion AS per_capita
+FROM territorios t LEFT JOIN spent s
+  ON s.dk = {key_sql('t.departamento')} AND s.mk = {key_sql('t.municipio')}"""
+
+SUPPLIER_LOCATION_MISMATCH_SQL = f"""WITH {LATEST_AWARDS_CTE},
+dep AS (SELECT codigo_departamento, first(departamento) AS departamento,
+          {key_sql('first(departamento)')} AS clave FROM territorios GROUP BY 1),
+k AS (SELECT {key_sql('departamento_entidad')} AS clave,
+        {key_sql('departamento_entidad')} <> {key_sql('departamento_proveedor')} AS away,
+        coalesce({VALUE}, 0) AS v
+      FROM f WHERE departamento_entidad IS NOT NULL AND departamento_proveedor IS NOT NULL
+        AND {key_sql('departamento_entidad')} <> 'no definido'
+        AND {key_sql('departamento_proveedor')} <> 'no definido'),
+a AS (SELECT clave, count(*) AS n, count(*) FILTER (away) AS n_away, sum(v) AS total,
+        coalesce(sum(v) FILTER (away), 0) AS total_away FROM k GROUP BY 1)
+SELECT codigo_departamento, departamento, coalesce(n, 0) AS adjudicaciones,
+  coalesce(n_away, 0) AS fuera, CAST(coalesce(total, 0) AS DECIMAL(38,2)) AS valor,
+  CAST(coalesce(total_away, 0) AS DECIMAL(38,2)) AS valor_fuera,
+  CASE WHEN coalesce(n, 0) > 0 THEN n_away / n END AS cuota_fuera,
+  CASE WHEN coalesce(total, 0) <> 0 THEN CAST(total_away AS DOUBLE) / CAST(total AS DOUBLE) END
+    AS cuota_valor_fuera
+FROM dep LEFT JOIN a USING (clave)"""

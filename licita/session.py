@@ -44,3 +44,16 @@ def job_dir(spark: SparkSession, job: str) -> str:
         checkpoint_root(spark), "licita-jobs"
     )
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def python_workers_import_package(spark: SparkSession) -> None:
+    """In local mode, let Python workers import this package from where the driver loaded it,
+    whatever folder the driver runs in. On a cluster the package is installed on the executors
+    or shipped with ``--py-files``."""
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *paths])

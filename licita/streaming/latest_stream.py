@@ -19,6 +19,7 @@ from licita.functions.timeparse import version_time
 from licita.operators.latest import newest_first, non_null_keys
 from licita.operators.upsert import upsert
 from licita.schema import AWARD_KEY, LAST_PUBLISHED, PUBLISHED
+from licita.session import python_workers_import_package
 
 # Versions travel through the state as text of fixed width, whose order is time order.
 VERSION_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -70,6 +71,7 @@ def start_latest_stream(
 ) -> StreamingQuery:
     """Start keeping the latest version per award of rows landing in ``landing`` in the
     bucketed table at ``table`` (created by the first batch)."""
+    python_workers_import_package(spark)
     rows = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     )

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from licita.sources.pages import RECORD_ARRAY
+from licita.session import python_workers_import_package
 
 TAKEN_SCHEMA = "periodo string, desplazamiento long, pagina_id long, cuerpo string"
 STATE_SCHEMA = "tomada boolean"
@@ -66,6 +67,7 @@ def start_page_stream(
 ) -> StreamingQuery:
     """Start expanding responses landing in ``landing`` into records under ``sink``,
     partitioned by period."""
+    python_workers_import_package(spark)
     responses = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     )
