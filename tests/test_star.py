@@ -1,5 +1,7 @@
 import pytest
 
+from licita.operators.joins import BROADCAST_ROWS_CONF
+from licita.operators.numbering import SINGLE_TASK_ROWS_CONF
 from licita.plans import star, star_sql
 from licita.schema import FACT_COLUMNS
 from tests.compare import assert_same_rows
@@ -45,3 +47,22 @@ def test_integrity_report_is_clean(spark, sf_dir, scratch):
 def test_flagship_matches_sql(spark, sf_dir, duck):
     got = star.awarded_by_department_quarter(spark, sf_dir).toPandas()
     assert_same_rows(got, duck.execute(star_sql.AWARDED_BY_DEPARTMENT_QUARTER_SQL).fetchdf())
+
+
+@pytest.fixture()
+def large_table_paths(spark):
+    """Settings that make every join a shuffle join and number every dimension in ranges, the
+    plans taken when dimensions are too large to broadcast or to number in one task."""
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")
+    yield
+    spark.conf.unset(BROADCAST_ROWS_CONF)
+    spark.conf.unset(SINGLE_TASK_ROWS_CONF)
+
+
+def test_fact_on_large_table_paths_matches_sql(spark, sf_dir, duck, scratch, large_table_paths):
+    got = star.fact_process(spark, sf_dir, out_dir=scratch).toPandas()
+    assert_same_rows(got, duck.execute(star_sql.FACT_SQL).fetchdf())
+    rows = star.star_integrity_check(spark, sf_dir, out_dir=scratch + "-check").collect()
+    for r in rows:
+        assert r.ids_densos and r.claves_nulas == 0 and r.huerfanas == 0 and r.discrepancias == 0
