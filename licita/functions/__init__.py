@@ -2,6 +2,7 @@
 
 from licita.functions.numbers import money, whole_number
 from licita.functions.periods import calendar_parts, half_of_year, quarter_label, semester_label
+from licita.functions.rows import row_digest
 from licita.functions.text import clean_nit, fold_text, match_key, pad_code, title_word
 from licita.functions.timeparse import time_text, utc_time, version_time
 
@@ -14,6 +15,7 @@ __all__ = [
     "money",
     "pad_code",
     "quarter_label",
+    "row_digest",
     "semester_label",
     "time_text",
     "title_word",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from licita.functions.numbers import money, whole_number
 from licita.functions.periods import quarter_label, semester_label
+from licita.functions.rows import row_digest
 from licita.functions.timeparse import time_text
 from licita.operators.numbering import number_rows
 from licita.operators.ranges import assign_quarter_period, quarter_ranges as make_quarters
@@ -108,10 +109,14 @@ def rows_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of archived rows equal on every source field (nulls equal), such as a quarter
-    downloaded twice: smallest load id, copies, and the archive files holding them."""
+    downloaded twice: smallest load id, copies, and the archive files holding them.
+
+    Rows are grouped on their digest, so the shuffle carries the digest, load id and file name
+    of each row rather than all of its fields.
+    """
     df = archive(spark, tables_dir)
     return (
-        df.groupBy(*SOURCE_FIELDS)
+        df.groupBy(row_digest(SOURCE_FIELDS).alias("_fila"))
         .agg(
             F.min("registro_id").alias("primer_registro"),
             F.count(F.lit(1)).alias("copias"),

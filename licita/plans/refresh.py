@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from licita.functions.rows import row_digest
 from licita.functions.timeparse import text_on_or_after, text_on_or_before, time_text
-from licita.operators.joins import null_safe_on, small_side
+from licita.operators.joins import small_side
 from licita.operators.latest import newest_first, non_null_keys, with_version
 from licita.operators.upsert import create_keyed_table, read_if_present, upsert
 from licita.plans.common import FETCHED, archive, latest_awards
@@ -96,7 +97,11 @@ def rows_to_load(
     end: dt.datetime,
 ) -> DataFrame:
     """Fetched rows in ``[start, end]`` that repeat no stored row and no earlier fetched row
-    (by load id) on all source fields, nulls equal."""
+    (by load id) on all source fields, nulls equal.
+
+    Rows are compared by their digest: the stored side contributes one 32-byte value per row of
+    the window's partitions to the anti-join, not its fields.
+    """
     t = time_text(PUBLISHED)
     in_window = text_on_or_before(PUBLISHED, end) & (t <= F.lit(end).cast("timestamp_ntz"))
     if start is not None:
@@ -105,8 +110,8 @@ def rows_to_load(
             & text_on_or_after(PUBLISHED, start)
             & (t >= F.lit(start).cast("timestamp_ntz"))
         )
-    candidates = fetched.where(in_window)
-    first = Window.partitionBy(*SOURCE_FIELDS).orderBy(F.col("registro_id").asc())
+    candidates = fetched.where(in_window).withColumn("_fila", row_digest(SOURCE_FIELDS))
+    first = Window.partitionBy("_fila").orderBy(F.col("registro_id").asc())
     candidates = (
         candidates.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
     )
@@ -117,9 +122,8 @@ def rows_to_load(
         nearby = nearby.where(
             text_on_or_after(PUBLISHED, start) & (t >= F.lit(start).cast("timestamp_ntz"))
         )
-    nearby = nearby.select(*[F.col(c).alias(f"_s_{c}") for c in SOURCE_FIELDS]).distinct()
-    cond = null_safe_on(candidates, nearby, [(c, f"_s_{c}") for c in SOURCE_FIELDS])
-    return candidates.join(nearby, cond, "left_anti")
+    nearby = nearby.select(row_digest(SOURCE_FIELDS).alias("_fila"))
+    return candidates.join(nearby, "_fila", "left_anti").drop("_fila")
 
 
 def refresh_archive(
@@ -194,12 +198,10 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(None).cast("string").alias("tipo"),
         )
     late = fetched.where(t <= F.lit(top).cast("timestamp_ntz")).withColumn("dia", F.to_date(t))
-    probe = late.select("registro_id", *SOURCE_FIELDS)
-    full = stored.select(*[F.col(c).alias(f"_s_{c}") for c in SOURCE_FIELDS])
+    probe = late.select("registro_id", row_digest(SOURCE_FIELDS).alias("_fila"))
+    full = stored.select(row_digest(SOURCE_FIELDS).alias("_fila"))
     repeated = (
-        full.join(probe, null_safe_on(probe, full, [(c, f"_s_{c}") for c in SOURCE_FIELDS]))
-        .select(F.col("registro_id").alias("_rep"))
-        .distinct()
+        probe.join(full, "_fila", "left_semi").select(F.col("registro_id").alias("_rep"))
     )
     ids = stored.select(F.col("id_del_proceso").alias("_sid")).where("_sid is not null").distinct()
     probe_ids = late.select("registro_id", "id_del_proceso")
