@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from licita.operators.joins import null_safe_on, small_side
+from licita.session import materialise
 
 
 SINGLE_TASK_ROWS_CONF = "spark.licita.singleTaskMaxRows"
@@ -53,11 +54,10 @@ def running_total(
         return df.withColumn(out, F.sum(value).over(whole))
     n = _partitions(df, partitions)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    ranged = (
+    ranged = materialise(
         df.withColumn("_value", value)
         .repartitionByRange(n, *keys)
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     per_range = ranged.groupBy("_range", *group_cols).agg(F.sum("_value").alias("_range_total"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(

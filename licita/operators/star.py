@@ -17,6 +17,7 @@ from licita.functions.periods import calendar_parts
 from licita.operators.joins import null_safe_on, small_side
 from licita.operators.numbering import number_rows
 from licita.schema import AWARD_KEY, COUNTER_FIELDS, FACT_COLUMNS, MONEY_FIELDS
+from licita.session import materialise
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,8 @@ def tuple_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
     if missing:
         raise ValueError(f"dimension {dim.name} needs missing column(s): {', '.join(missing)}")
     first = F.min(F.struct(*[F.col(k) for k in AWARD_KEY])).alias("_first")
-    members = latest.groupBy(*dim.source_columns).agg(first)
+    # Materialised once: sizing the members and numbering them both read this copy.
+    members = materialise(latest.groupBy(*dim.source_columns).agg(first))
     order = [F.col(f"_first.{k}").asc() for k in AWARD_KEY]
     numbered = number_rows(members, order, dim.id_col)
     return numbered.select(
@@ -123,9 +125,11 @@ def tuple_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
 
 def time_dimension(latest: DataFrame) -> DataFrame:
     """Observed publication days, ids in date order, with their calendar parts."""
-    days = latest.select(F.col("dia_publicacion").alias("fecha")).where(
-        F.col("fecha").isNotNull()
-    ).distinct()
+    days = materialise(
+        latest.select(F.col("dia_publicacion").alias("fecha"))
+        .where(F.col("fecha").isNotNull())
+        .distinct()
+    )
     numbered = number_rows(days, [F.col("fecha").asc()], TIME.id_col)
     parts = calendar_parts("fecha")
     return numbered.select(TIME.id_col, "fecha", *[v.alias(k) for k, v in parts.items()])

@@ -9,7 +9,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.licita.output.dir"
 
@@ -57,3 +57,10 @@ def python_workers_import_package(spark: SparkSession) -> None:
     paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         sc.environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there, cutting its
+    lineage: later steps and recomputations after a lost executor start from the copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
