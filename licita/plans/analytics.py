@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from licita.functions.numbers import money, whole_number
 from licita.functions.text import clean_nit, fold_text, match_key
+from licita.functions.timeparse import time_text
 from licita.operators.inequality import herfindahl
 from licita.plans.common import TERRITORIES, archive, latest_awards, latest_processes
 from licita.schema import STAR_CUTOFF
@@ -333,3 +334,42 @@ def supplier_location_mismatch(
             "cuota_valor_fuera"
         ),
     )
+
+
+# Awards made within this many days of publication count as quick.
+QUICK_AWARD_DAYS = 30
+
+
+def award_lead_time_by_modality(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF
+) -> DataFrame:
+    """Days from publication to award per procurement method and publication year, over the
+    latest award versions whose award date parses: awards, mean and longest wait, and the share
+    awarded within ``QUICK_AWARD_DAYS`` days. Awards dated before their own publication are
+    data errors; they are counted apart as ``invertidas`` and left out of the figures."""
+    f = _latest(spark, tables_dir, cutoff)
+    days = F.datediff(F.to_date(time_text("fecha_adjudicacion")), F.to_date("publicado"))
+    d = f.select(
+        "modalidad_de_contratacion", F.year("publicado").alias("anio"), days.alias("_d")
+    ).where(F.col("_d").isNotNull())
+    ok = F.col("_d") >= 0
+    counted = F.count_if(ok)
+    per = d.groupBy("modalidad_de_contratacion", "anio").agg(
+        counted.alias("adjudicaciones"),
+        F.avg(F.when(ok, F.col("_d"))).alias("dias_media"),
+        F.max(F.when(ok, F.col("_d"))).alias("dias_max"),
+        F.count_if(ok & (F.col("_d") <= QUICK_AWARD_DAYS)).alias("_rapidas"),
+        F.count_if(~ok).alias("invertidas"),
+    )
+    share = F.when(
+        F.col("adjudicaciones") > 0, F.col("_rapidas") / F.col("adjudicaciones")
+    ).alias("cuota_rapidas")
+    return per.select(
+        "modalidad_de_contratacion",
+        "anio",
+        "adjudicaciones",
+        "dias_media",
+        "dias_max",
+        share,
+        "invertidas",
+    )

@@ -4,7 +4,13 @@ The Gini statements use the pairwise definition directly, an independent check o
 running-sum form the Spark jobs use.
 """
 
-from licita.plans.oracle import LATEST_AWARDS_CTE, LATEST_PROCESSES_CTE, counter_sql, money_sql
+from licita.plans.oracle import (
+    LATEST_AWARDS_CTE,
+    LATEST_PROCESSES_CTE,
+    counter_sql,
+    money_sql,
+    time_sql,
+)
 
 VALUE = money_sql("valor_total_adjudicacion")
 
@@ -180,3 +186,16 @@ SELECT codigo_departamento, departamento, coalesce(n, 0) AS adjudicaciones,
   CASE WHEN coalesce(total, 0) <> 0 THEN CAST(total_away AS DOUBLE) / CAST(total AS DOUBLE) END
     AS cuota_valor_fuera
 FROM dep LEFT JOIN a USING (clave)"""
+
+AWARD_LEAD_TIME_BY_MODALITY_SQL = f"""WITH {LATEST_AWARDS_CTE},
+d AS (SELECT modalidad_de_contratacion, CAST(year(publicado) AS INTEGER) AS anio,
+        date_diff('day', CAST(publicado AS DATE),
+                  CAST({time_sql('fecha_adjudicacion')} AS DATE)) AS dias
+      FROM f WHERE {time_sql('fecha_adjudicacion')} IS NOT NULL)
+SELECT modalidad_de_contratacion, anio, count(*) FILTER (dias >= 0) AS adjudicaciones,
+  avg(dias) FILTER (dias >= 0) AS dias_media, max(dias) FILTER (dias >= 0) AS dias_max,
+  CASE WHEN count(*) FILTER (dias >= 0) > 0
+    THEN (count(*) FILTER (dias BETWEEN 0 AND 30)) / (count(*) FILTER (dias >= 0)) END
+    AS cuota_rapidas,
+  count(*) FILTER (dias < 0) AS invertidas
+FROM d GROUP BY 1, 2"""

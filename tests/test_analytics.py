@@ -27,6 +27,7 @@ CASES = {
         analytics_sql.AWARDS_BY_BUYER_MUNICIPALITY_SQL,
     ),
     "supplier_location_mismatch": (analytics, analytics_sql.SUPPLIER_LOCATION_MISMATCH_SQL),
+    "award_lead_time_by_modality": (analytics, analytics_sql.AWARD_LEAD_TIME_BY_MODALITY_SQL),
     "entity_name_variants": (analytics, analytics_sql.ENTITY_NAME_VARIANTS_SQL),
     "supplier_tax_id_cleaning": (analytics, analytics_sql.SUPPLIER_TAX_ID_CLEANING_SQL),
     "survey_weighted_indicators": (survey, analytics_sql.SURVEY_WEIGHTED_INDICATORS_SQL),
