@@ -7,6 +7,7 @@ member; the time dimension is numbered by date. The fact gets each member id by
 left join on the whole tuple.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -104,18 +105,54 @@ def with_publication_day(latest: DataFrame, published: str = "publicado") -> Dat
     return latest.withColumn("dia_publicacion", F.to_date(published))
 
 
-def tuple_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
-    """Members of a tuple dimension with ids in order of the first award carrying them.
+def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
+    """Spark's ``grouping_id()`` of one grouping set: a bit per column of ``columns``, the first
+    column the most significant, set when the set does not group on that column."""
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
 
-    ``latest`` holds one row per (process, award) pair. Grouping by the tuple aggregates
-    map-side, so a member carried by a large share of the rows costs no more than any other.
+
+def dimension_members(
+    latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
+) -> dict[str, DataFrame]:
+    """The distinct attribute tuples of each dimension, each with ``_first``, the smallest
+    (process, award) pair carrying it, from one pass over ``latest``.
+
+    One aggregation over grouping sets (a set per dimension) scans the input once and shuffles
+    once, where an aggregation per dimension would scan it once per dimension. Partial
+    aggregation runs map-side, so a member carried by a large share of the rows costs no more
+    than any other. The grouping id tells the sets apart, so a null inside a set is a member of
+    its own and not mistaken for a column the set leaves out.
     """
-    missing = [c for c in dim.source_columns if c not in latest.columns]
-    if missing:
-        raise ValueError(f"dimension {dim.name} needs missing column(s): {', '.join(missing)}")
+    columns = list(dict.fromkeys(c for d in dims for c in d.source_columns))
+    for d in dims:
+        missing = [c for c in d.source_columns if c not in latest.columns]
+        if missing:
+            raise ValueError(f"dimension {d.name} needs missing column(s): {', '.join(missing)}")
     first = F.min(F.struct(*[F.col(k) for k in AWARD_KEY])).alias("_first")
-    # Materialised once: sizing the members and numbering them both read this copy.
-    members = materialise(latest.groupBy(*dim.source_columns).agg(first))
+    sets = [d.source_columns for d in dims]
+    # Materialised once: sizing and numbering every dimension read this copy.
+    grouped = materialise(
+        latest.groupingSets(sets, *columns).agg(first, F.grouping_id().alias("_set"))
+    )
+    return {
+        d.name: grouped.where(F.col("_set") == _grouping_id(columns, d.source_columns)).select(
+            *d.source_columns, "_first"
+        )
+        for d in dims
+    }
+
+
+def number_members(members: DataFrame, dim: Dimension) -> DataFrame:
+    """Give a dimension's members their ids: tuples in order of the first award carrying them,
+    observed (non-null) days in date order with their calendar parts."""
+    if dim.name == TIME.name:
+        days = members.select(F.col("dia_publicacion").alias("fecha")).where(
+            F.col("fecha").isNotNull()
+        )
+        numbered = number_rows(days, [F.col("fecha").asc()], TIME.id_col)
+        parts = calendar_parts("fecha")
+        return numbered.select(TIME.id_col, "fecha", *[v.alias(k) for k, v in parts.items()])
     order = [F.col(f"_first.{k}").asc() for k in AWARD_KEY]
     numbered = number_rows(members, order, dim.id_col)
     return numbered.select(
@@ -123,22 +160,16 @@ def tuple_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
     )
 
 
-def time_dimension(latest: DataFrame) -> DataFrame:
-    """Observed publication days, ids in date order, with their calendar parts."""
-    days = materialise(
-        latest.select(F.col("dia_publicacion").alias("fecha"))
-        .where(F.col("fecha").isNotNull())
-        .distinct()
-    )
-    numbered = number_rows(days, [F.col("fecha").asc()], TIME.id_col)
-    parts = calendar_parts("fecha")
-    return numbered.select(TIME.id_col, "fecha", *[v.alias(k) for k, v in parts.items()])
+def build_dimensions(
+    latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
+) -> dict[str, DataFrame]:
+    """Every dimension in ``dims`` over ``latest`` (one row per (process, award) pair), by name."""
+    members = dimension_members(latest, dims)
+    return {d.name: number_members(members[d.name], d) for d in dims}
 
 
 def build_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
-    if dim.name == TIME.name:
-        return time_dimension(latest)
-    return tuple_dimension(latest, dim)
+    return build_dimensions(latest, [dim])[dim.name]
 
 
 def attach_key(rows: DataFrame, dimension: DataFrame, dim: Dimension) -> DataFrame:

@@ -19,6 +19,7 @@ from licita.operators.star import (
     SUPPLIER_LOCATION,
     TIME,
     build_dimension,
+    build_dimensions,
     fact_table,
     integrity_report,
 )
@@ -44,10 +45,10 @@ def build_star(latest: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     latest.write.mode("overwrite").parquet(entrada)
     base = spark.read.parquet(entrada)
     dims: dict[str, DataFrame] = {}
-    for dim in ALL_DIMENSIONS:
-        path = os.path.join(out_dir, f"D_{dim.name}")
-        build_dimension(base, dim).write.mode("overwrite").parquet(path)
-        dims[dim.name] = spark.read.parquet(path)
+    for name, members in build_dimensions(base).items():
+        path = os.path.join(out_dir, f"D_{name}")
+        members.write.mode("overwrite").parquet(path)
+        dims[name] = spark.read.parquet(path)
     fact_path = os.path.join(out_dir, "F_proceso")
     fact_table(base, dims).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)

@@ -66,3 +66,34 @@ def test_fact_on_large_table_paths_matches_sql(spark, sf_dir, duck, scratch, lar
     rows = star.star_integrity_check(spark, sf_dir, out_dir=scratch + "-check").collect()
     for r in rows:
         assert r.ids_densos and r.claves_nulas == 0 and r.huerfanas == 0 and r.discrepancias == 0
+
+
+def test_one_pass_members_keep_nulls_within_their_own_dimension(spark):
+    """Members of several dimensions built in one aggregation: a null inside a dimension's
+    tuple is a member of its own, and nulls from one dimension do not leak into another."""
+    from datetime import date
+
+    from licita.operators.star import CATEGORY, ENTITY_LOCATION, TIME, build_dimensions
+
+    rows = [
+        ("p2", "a1", "Antioquia", "Medellín", "C1", date(2025, 3, 2)),
+        ("p1", "a2", "Antioquia", None, None, date(2025, 3, 1)),
+        ("p1", "a1", None, None, "C1", None),
+        ("p3", "a1", "Antioquia", "Medellín", None, date(2025, 3, 1)),
+    ]
+    latest = spark.createDataFrame(
+        rows,
+        "id_del_proceso string, id_adjudicacion string, departamento_entidad string, "
+        "ciudad_entidad string, codigo_principal_de_categoria string, dia_publicacion date",
+    )
+    dims = build_dimensions(latest, [ENTITY_LOCATION, CATEGORY, TIME])
+    places = sorted(dims["ubi_entidad"].collect(), key=lambda r: r.ubi_entidad_id)
+    assert [tuple(r) for r in places] == [
+        (1, None, None),
+        (2, "Antioquia", None),
+        (3, "Antioquia", "Medellín"),
+    ]
+    codes = sorted(dims["categoria"].collect(), key=lambda r: r.categoria_id)
+    assert [tuple(r) for r in codes] == [(1, "C1"), (2, None)]
+    days = sorted(dims["tiempo"].collect(), key=lambda r: r.tiempo_id)
+    assert [(r.tiempo_id, r.fecha) for r in days] == [(1, date(2025, 3, 1)), (2, date(2025, 3, 2))]
