@@ -159,6 +159,26 @@ x AS (SELECT CAST(valor AS DOUBLE) / poblacion AS per_capita, tasa
 SELECT count(*) AS departamentos, corr(per_capita, tasa) AS correlacion,
   regr_slope(tasa, per_capita) AS pendiente FROM x"""
 
+SPENDING_CONCENTRATION_BY_POVERTY_SQL = f"""WITH {LATEST_AWARDS_CTE}, {_DEPARTMENTS}, {_HOUSEHOLDS},
+pov AS (SELECT codigo_departamento, sum(factor_expansion * pobre) / sum(factor_expansion) AS tasa
+        FROM h GROUP BY 1),
+x AS (SELECT codigo_departamento, tasa, poblacion, coalesce(valor, 0) AS valor
+      FROM dep LEFT JOIN spent USING (clave) JOIN pov USING (codigo_departamento)
+      WHERE tasa IS NOT NULL AND poblacion > 0),
+curve AS (SELECT *,
+            sum(poblacion) OVER (ORDER BY tasa DESC, codigo_departamento) / sum(poblacion) OVER ()
+              AS p,
+            CAST(sum(valor) OVER (ORDER BY tasa DESC, codigo_departamento) AS DOUBLE)
+              / CAST(sum(valor) OVER () AS DOUBLE) AS l
+          FROM x),
+steps AS (SELECT *, (p - coalesce(lag(p) OVER (ORDER BY tasa DESC, codigo_departamento), 0))
+            * (l + coalesce(lag(l) OVER (ORDER BY tasa DESC, codigo_departamento), 0)) AS trapecio
+          FROM curve)
+SELECT count(*) AS departamentos, CAST(sum(poblacion) AS BIGINT) AS poblacion,
+  CAST(sum(valor) AS DECIMAL(38,2)) AS valor,
+  CASE WHEN sum(valor) <> 0 THEN 1 - sum(trapecio) END AS indice_concentracion
+FROM steps"""
+
 AWARDS_BY_BUYER_MUNICIPALITY_SQL = f"""WITH {LATEST_AWARDS_CTE},
 spent AS (SELECT {key_sql('departamento_entidad')} AS dk, {key_sql('ciudad_entidad')} AS mk,
             sum({VALUE}) AS v, count(*) AS n FROM f GROUP BY 1, 2)

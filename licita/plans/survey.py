@@ -10,6 +10,7 @@ from licita.functions.numbers import money
 from licita.functions.text import pad_code, title_word
 from licita.operators.inequality import weighted_gini
 from licita.operators.joins import small_side
+from licita.operators.numbering import running_total
 from licita.plans.analytics import departments, value_by_department_name
 from licita.plans.common import SURVEY, TERRITORIES, archive, latest_awards
 from licita.schema import STAR_CUTOFF
@@ -158,6 +159,66 @@ def spending_vs_poverty_correlation(
     )
 
 
+def spending_concentration_by_poverty(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF
+) -> DataFrame:
+    """Concentration index of awarded value across departments ranked from the highest survey
+    poverty rate to the lowest, each department weighted by its population.
+
+    The index is one minus twice the area under the concentration curve (cumulative share of
+    awarded value against cumulative share of population, poorest departments first): negative
+    when spending leans toward the poorer departments, positive when it leans toward the better
+    off, zero when every inhabitant receives the same. Departments of the lookup with a poverty
+    rate take part; one without matched awards counts with zero value. Ties in the rate are
+    ranked by department code.
+
+    With V_t the running value up to and including department t in that order, v_t its value,
+    n_t its population, P and V the totals, the area sum is sum_t n_t (2 V_t - v_t) / (P V),
+    so the index is one running total and one aggregation.
+    """
+    f = latest_awards(archive(spark, tables_dir), cutoff).withColumn(
+        "valor", money("valor_total_adjudicacion")
+    )
+    spent = value_by_department_name(f)
+    d = departments(spark, tables_dir).join(spent, "_clave", "left")
+    h = households(spark, tables_dir)
+    w = F.col("factor_expansion")
+    rate = h.groupBy("codigo_departamento").agg(
+        (F.sum(w * F.col("pobre")) / F.sum(w)).alias("tasa")
+    )
+    ranked = (
+        d.join(rate, "codigo_departamento", "inner")
+        .where(F.col("tasa").isNotNull() & (F.col("poblacion") > 0))
+        .select(
+            "codigo_departamento",
+            "tasa",
+            F.col("poblacion").cast("double").alias("_n"),
+            F.coalesce(F.col("valor"), F.lit(0)).alias("valor"),
+        )
+        .withColumn("_v", F.col("valor").cast("double"))
+    )
+    cum = running_total(
+        ranked,
+        [F.col("tasa").desc(), F.col("codigo_departamento").asc()],
+        F.col("_v"),
+        "_cv",
+    )
+    totals = cum.agg(
+        F.count(F.lit(1)).alias("departamentos"),
+        F.sum("_n").cast("bigint").alias("poblacion"),
+        F.sum("valor").cast("decimal(38,2)").alias("valor"),
+        F.sum("_n").alias("_P"),
+        F.sum("_v").alias("_V"),
+        F.sum(F.col("_n") * (2 * F.col("_cv") - F.col("_v"))).alias("_A"),
+    )
+    index = F.when(
+        F.col("_V") != 0, F.lit(1.0) - F.col("_A") / (F.col("_P") * F.col("_V"))
+    )
+    return totals.select(
+        "departamentos", "poblacion", "valor", index.alias("indice_concentracion")
+    )
+
+
 REGRESSORS = ["per_capita", "ingreso_medio", "cuota_urbana"]
 
 

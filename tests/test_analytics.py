@@ -37,6 +37,10 @@ CASES = {
         survey,
         analytics_sql.SPENDING_VS_POVERTY_CORRELATION_SQL,
     ),
+    "spending_concentration_by_poverty": (
+        survey,
+        analytics_sql.SPENDING_CONCENTRATION_BY_POVERTY_SQL,
+    ),
 }
 
 
