@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from licita.functions.numbers import money, whole_number
 from licita.functions.periods import calendar_parts
-from licita.operators.joins import null_safe_on, small_side
+from licita.operators.joins import fits_broadcast, null_safe_on, small_side
 from licita.operators.numbering import number_rows
 from licita.schema import AWARD_KEY, COUNTER_FIELDS, FACT_COLUMNS, MONEY_FIELDS
 from licita.session import materialise
@@ -172,14 +172,18 @@ def build_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
     return build_dimensions(latest, [dim])[dim.name]
 
 
-def attach_key(rows: DataFrame, dimension: DataFrame, dim: Dimension) -> DataFrame:
-    """Left-join ``rows`` to ``dimension`` on the whole attribute tuple, null matching null,
-    adding the member id. The dimension is broadcast only when its row count is under the limit;
-    a larger one goes through a shuffle join, where adaptive execution splits skewed keys."""
-    side = dimension.select(
+def member_side(dimension: DataFrame, dim: Dimension) -> DataFrame:
+    """The dimension as a join side: the member id and the attributes, renamed apart."""
+    return dimension.select(
         dim.id_col, *[F.col(dst).alias(f"_m_{dst}") for dst in dim.attributes.values()]
     )
-    side = small_side(side)
+
+
+def attach_key(rows: DataFrame, side: DataFrame, dim: Dimension) -> DataFrame:
+    """Left-join ``rows`` to a dimension's ``side`` (see ``member_side``) on the whole attribute
+    tuple, null matching null, adding the member id. A side not marked for broadcast goes
+    through a shuffle join, where adaptive execution splits skewed keys (such as the all-null
+    supplier of unawarded rows)."""
     pairs = [(src, f"_m_{dst}") for src, dst in dim.attributes.items()]
     joined = rows.join(side, null_safe_on(rows, side, pairs), "left")
     return joined.drop(*[f"_m_{dst}" for dst in dim.attributes.values()])
@@ -193,10 +197,27 @@ def typed_measures(rows: DataFrame) -> DataFrame:
 
 
 def fact_table(latest: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """One fact row per latest award version with typed measures and the eight member ids."""
+    """One fact row per latest award version with typed measures and the eight member ids.
+
+    Dimensions proven small are broadcast and joined map-side. When one dimension is too large,
+    the fact rows go through one shuffle join with it. When several are, each member id is
+    looked up on a narrow projection of ``latest`` (the award key and that dimension's tuple)
+    and the ids are joined back on the award key, unique and non-null per row of ``latest``: the wide fact rows are then
+    shuffled once, on the award key, instead of once per large dimension.
+    """
+    sides = {d.name: member_side(dimensions[d.name], d) for d in ALL_DIMENSIONS}
+    small = [d for d in ALL_DIMENSIONS if fits_broadcast(sides[d.name])]
+    large = [d for d in ALL_DIMENSIONS if d not in small]
     rows = latest
-    for dim in ALL_DIMENSIONS:
-        rows = attach_key(rows, dimensions[dim.name], dim)
+    for dim in small:
+        rows = attach_key(rows, F.broadcast(sides[dim.name]), dim)
+    if len(large) == 1:
+        rows = attach_key(rows, sides[large[0].name], large[0])
+    elif large:
+        for dim in large:
+            narrow = latest.select(*AWARD_KEY, *dim.source_columns)
+            ids = attach_key(narrow, sides[dim.name], dim).select(*AWARD_KEY, dim.id_col)
+            rows = rows.join(ids, AWARD_KEY, "left")
     return typed_measures(rows).select(*FACT_COLUMNS)
 
 

@@ -97,3 +97,19 @@ def test_one_pass_members_keep_nulls_within_their_own_dimension(spark):
     assert [tuple(r) for r in codes] == [(1, "C1"), (2, None)]
     days = sorted(dims["tiempo"].collect(), key=lambda r: r.tiempo_id)
     assert [(r.tiempo_id, r.fecha) for r in days] == [(1, date(2025, 3, 1)), (2, date(2025, 3, 2))]
+
+
+def test_fact_with_one_large_dimension_matches_sql(spark, sf_dir, duck, scratch):
+    """Only the dimension with the most members is over the broadcast limit, so the fact takes
+    one shuffle join with it and broadcast joins with the rest."""
+    sizes = sorted(
+        duck.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+        for sql in [*star_sql.DIMENSION_SQL.values(), star_sql.TIME_DIMENSION_SQL]
+    )
+    assert sizes[-1] > sizes[-2]
+    spark.conf.set(BROADCAST_ROWS_CONF, str(sizes[-1] - 1))
+    try:
+        got = star.fact_process(spark, sf_dir, out_dir=scratch).toPandas()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    assert_same_rows(got, duck.execute(star_sql.FACT_SQL).fetchdf())
