@@ -36,12 +36,46 @@ def _end_of_day(day: str) -> dt.datetime:
     return dt.datetime.fromisoformat(day) + dt.timedelta(hours=23, minutes=59, seconds=59)
 
 
-def stored_max(df: DataFrame, as_of: str | None = None) -> dt.datetime | None:
-    """Latest parsed publication time of ``df`` not after the end of ``as_of`` (a scalar)."""
+def _quarters_back(day: dt.datetime, n: int) -> list[tuple[int, int]]:
+    """The quarter holding ``day`` and the ``n - 1`` before it, newest first."""
+    year, quarter = day.year, (day.month - 1) // 3 + 1
+    out = []
+    for _ in range(n):
+        out.append((year, quarter))
+        year, quarter = (year, quarter - 1) if quarter > 1 else (year - 1, 4)
+    return out
+
+
+def stored_max(
+    df: DataFrame, as_of: str | None = None, probes: int = 4
+) -> dt.datetime | None:
+    """Latest parsed publication time of ``df`` not after the end of ``as_of`` (a scalar).
+
+    On an archive partitioned by the publication year and quarter (as this module writes it),
+    that time lies in the newest quarter at or before ``as_of`` that holds any. Up to ``probes``
+    quarters are read newest first, each pruned to its own partition, so a daily refresh reads
+    the dates of about one quarter rather than of the whole archive; after that the older
+    partitions are read together.
+    """
     t = time_text(PUBLISHED)
-    rows = df.select(t.alias("t")).where(F.col("t").isNotNull())
-    if as_of is not None:
-        rows = rows.where(F.col("t") <= F.lit(_end_of_day(as_of)).cast("timestamp_ntz"))
+    rows = df.select(*[c for c in PARTITIONS if c in df.columns], t.alias("t")).where(
+        F.col("t").isNotNull()
+    )
+    if as_of is None:
+        return rows.agg(F.max("t")).first()[0]
+    end = _end_of_day(as_of)
+    rows = rows.where(F.col("t") <= F.lit(end).cast("timestamp_ntz"))
+    if all(c in df.columns for c in PARTITIONS):
+        quarters = _quarters_back(end, probes)
+        for year, quarter in quarters:
+            one = rows.where((F.col("anio") == year) & (F.col("trimestre") == quarter))
+            found = one.agg(F.max("t")).first()[0]
+            if found is not None:
+                return found
+        year, quarter = quarters[-1]
+        rows = rows.where(
+            (F.col("anio") < year) | ((F.col("anio") == year) & (F.col("trimestre") < quarter))
+        )
     return rows.agg(F.max("t")).first()[0]
 
 

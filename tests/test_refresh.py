@@ -56,3 +56,33 @@ def test_refresh_backfills_an_empty_archive(spark, sf_dir, scratch):
     out = refresh.refresh_archive(spark, f"{scratch}/vacio", fetched)
     assert out.count() > 0
     assert out.where("origen <> 'nuevo'").count() == 0
+
+
+@pytest.mark.parametrize(
+    "as_of",
+    ["2025-05-20", "2025-05-05", "2025-04-02", "2026-12-31", "2024-01-01", "2025-02-10"],
+)
+def test_stored_max_on_partitions_equals_full_scan(spark, scratch, as_of):
+    """The newest stored time up to ``as_of``, read quarter by quarter from a partitioned
+    archive, equals the time found by scanning every row; malformed dates are ignored."""
+    import os
+
+    times = [
+        "2024-11-30T10:00:00",
+        "2025-02-10T23:59:59Z",
+        "2025-03-31",
+        "2025-04-01T00:00:00",
+        "2025-05-10T08:30:00",
+        "2025-05-31T12:00:00",
+        "31/05/2025",
+        None,
+    ]
+    rows = spark.createDataFrame(
+        [(i, t) for i, t in enumerate(times)], "registro_id bigint, fecha_de_publicacion_del string"
+    )
+    path = os.path.join(scratch, "archivo")
+    refresh.write_archive(rows, path)
+    stored = spark.read.parquet(path)
+    assert refresh.stored_max(stored, as_of, probes=2) == refresh.stored_max(
+        stored.drop(*refresh.PARTITIONS), as_of
+    )
