@@ -179,6 +179,29 @@ SELECT count(*) AS departamentos, CAST(sum(poblacion) AS BIGINT) AS poblacion,
   CASE WHEN sum(valor) <> 0 THEN 1 - sum(trapecio) END AS indice_concentracion
 FROM steps"""
 
+SPENDING_POVERTY_CORRELATION_BY_CATEGORY_SQL = f"""WITH {LATEST_AWARDS_CTE}, {_HOUSEHOLDS},
+dep AS (SELECT codigo_departamento, CAST(sum(poblacion) AS BIGINT) AS poblacion,
+          {key_sql('first(departamento)')} AS clave FROM territorios GROUP BY 1),
+pov AS (SELECT codigo_departamento, sum(factor_expansion * pobre) / sum(factor_expansion) AS tasa
+        FROM h GROUP BY 1),
+places AS (SELECT clave, poblacion, tasa FROM dep JOIN pov USING (codigo_departamento)
+           WHERE tasa IS NOT NULL AND poblacion > 0),
+cats AS (SELECT DISTINCT codigo_principal_de_categoria FROM f
+         WHERE codigo_principal_de_categoria IS NOT NULL),
+spent AS (SELECT {key_sql('departamento_entidad')} AS clave, codigo_principal_de_categoria,
+            sum({VALUE}) AS valor
+          FROM f WHERE codigo_principal_de_categoria IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT c.codigo_principal_de_categoria, p.tasa,
+           CAST(coalesce(s.valor, 0) AS DOUBLE) / p.poblacion AS x, s.clave IS NOT NULL AS con_gasto
+         FROM cats c CROSS JOIN places p
+         LEFT JOIN spent s ON s.clave = p.clave
+           AND s.codigo_principal_de_categoria = c.codigo_principal_de_categoria)
+SELECT codigo_principal_de_categoria, count(*) AS departamentos,
+  count(*) FILTER (con_gasto) AS departamentos_con_gasto,
+  CASE WHEN var_pop(x) > 0 AND var_pop(tasa) > 0 THEN corr(x, tasa) END AS correlacion,
+  CASE WHEN var_pop(x) > 0 THEN regr_slope(tasa, x) END AS pendiente
+FROM grid GROUP BY 1"""
+
 AWARDS_BY_BUYER_MUNICIPALITY_SQL = f"""WITH {LATEST_AWARDS_CTE},
 spent AS (SELECT {key_sql('departamento_entidad')} AS dk, {key_sql('ciudad_entidad')} AS mk,
             sum({VALUE}) AS v, count(*) AS n FROM f GROUP BY 1, 2)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita.functions.numbers import money
-from licita.functions.text import pad_code, title_word
+from licita.functions.text import match_key, pad_code, title_word
 from licita.operators.inequality import weighted_gini
 from licita.operators.joins import small_side
 from licita.operators.numbering import running_total
@@ -219,6 +219,74 @@ def spending_concentration_by_poverty(
     )
 
 
+CATEGORY = "codigo_principal_de_categoria"
+
+
+def spending_poverty_correlation_by_category(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF
+) -> DataFrame:
+    """For each main category code of the latest award versions: across the departments of the
+    territory lookup with a survey poverty rate, the Pearson correlation between awarded value
+    per inhabitant in that category (zero where the department has no matched award in it) and
+    the poverty rate, and the least-squares slope of the rate on that value.
+
+    A department without awards in a category adds zero to the category's sums of x, x^2 and
+    x*y, so those sums run only over the (department, category) pairs that have awards, and the
+    sums of the rate over all departments are taken once: no department-by-category grid is
+    built. Null when a side has no spread.
+    """
+    f = (
+        latest_awards(archive(spark, tables_dir), cutoff)
+        .where(F.col(CATEGORY).isNotNull())
+        .withColumn("valor", money("valor_total_adjudicacion"))
+    )
+    per_text = f.groupBy("departamento_entidad", CATEGORY).agg(F.sum("valor").alias("_v"))
+    spent = per_text.groupBy(match_key("departamento_entidad").alias("_clave"), CATEGORY).agg(
+        F.sum("_v").alias("_v")
+    )
+    h = households(spark, tables_dir)
+    w = F.col("factor_expansion")
+    rate = h.groupBy("codigo_departamento").agg(
+        (F.sum(w * F.col("pobre")) / F.sum(w)).alias("tasa")
+    )
+    places = (
+        departments(spark, tables_dir)
+        .join(rate, "codigo_departamento", "inner")
+        .where(F.col("tasa").isNotNull() & (F.col("poblacion") > 0))
+        .select("_clave", F.col("poblacion").cast("double").alias("_n"), "tasa")
+    )
+    n, sy, syy = places.agg(
+        F.count(F.lit(1)), F.sum("tasa"), F.sum(F.col("tasa") * F.col("tasa"))
+    ).first()
+    if not n:
+        return spark.createDataFrame(
+            [],
+            f"{CATEGORY} string, departamentos bigint, departamentos_con_gasto bigint, "
+            "correlacion double, pendiente double",
+        )
+    pairs = spent.join(small_side(places), "_clave", "left").withColumn(
+        "_x", F.coalesce(F.col("_v").cast("double"), F.lit(0.0)) / F.col("_n")
+    )
+    sums = pairs.groupBy(CATEGORY).agg(
+        F.count_if(F.col("tasa").isNotNull()).alias("departamentos_con_gasto"),
+        F.coalesce(F.sum("_x"), F.lit(0.0)).alias("_sx"),
+        F.coalesce(F.sum(F.col("_x") * F.col("_x")), F.lit(0.0)).alias("_sxx"),
+        F.coalesce(F.sum(F.col("_x") * F.col("tasa")), F.lit(0.0)).alias("_sxy"),
+    )
+    cov = F.lit(float(n)) * F.col("_sxy") - F.col("_sx") * F.lit(float(sy))
+    var_x = F.lit(float(n)) * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    var_y = float(n) * float(syy) - float(sy) * float(sy)
+    corr = F.when((var_x > 0) & F.lit(var_y > 0), cov / F.sqrt(var_x * F.lit(var_y)))
+    slope = F.when(var_x > 0, cov / var_x)
+    return sums.select(
+        CATEGORY,
+        F.lit(int(n)).cast("bigint").alias("departamentos"),
+        F.col("departamentos_con_gasto").cast("bigint").alias("departamentos_con_gasto"),
+        corr.alias("correlacion"),
+        slope.alias("pendiente"),
+    )
+
+
 REGRESSORS = ["per_capita", "ingreso_medio", "cuota_urbana"]
 
 

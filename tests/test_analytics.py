@@ -41,6 +41,10 @@ CASES = {
         survey,
         analytics_sql.SPENDING_CONCENTRATION_BY_POVERTY_SQL,
     ),
+    "spending_poverty_correlation_by_category": (
+        survey,
+        analytics_sql.SPENDING_POVERTY_CORRELATION_BY_CATEGORY_SQL,
+    ),
 }
 
 
