@@ -11,11 +11,18 @@ W the total weight and S = sum w_i y_i:
 
 and the Gini index is that sum over 2 W^2 times the weighted mean S / W, which is
 (sum_i w_i y_i (2 C_i - w_i) - W S) / (W S). Ties may be ordered either way.
+
+The concentration index of a value across units ranked by another variable is one minus twice
+the area under the concentration curve (cumulative share of the value against cumulative share
+of the weight, in rank order). With units in that order, v_t the value of unit t, n_t its
+weight, V_t the running value up to and including t, and N and V the totals, the trapezoids
+sum to sum_t n_t (2 V_t - v_t) / (N V), so the index is 1 minus that: one running total and
+one aggregation.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from licita.operators.numbering import running_total
@@ -70,3 +77,29 @@ def herfindahl(
         (F.col("_s2") / F.pow(F.col("total").cast("double"), 2)).alias("hhi"),
         (F.col("_max").cast("double") / F.col("total").cast("double")).alias("cuota_max"),
     )
+
+
+def concentration_index(
+    df: DataFrame, order: Sequence[Column], value: str, weight: str
+) -> DataFrame:
+    """One row: ``unidades``, the total ``weight`` as ``peso``, the total ``value`` as
+    ``valor`` (its own type) and ``indice_concentracion`` of ``value`` across the rows in
+    ``order`` (first = lowest rank), each weighted by ``weight``; null when the total value is 0.
+
+    Negative when the value concentrates in the first-ranked rows, positive when in the last.
+    ``order`` should be a total order so that the index is deterministic.
+    """
+    rows = df.withColumns(
+        {"_n": F.col(weight).cast("double"), "_v": F.col(value).cast("double")}
+    )
+    cum = running_total(rows, order, F.col("_v"), "_cv")
+    totals = cum.agg(
+        F.count(F.lit(1)).alias("unidades"),
+        F.sum(weight).alias("peso"),
+        F.sum(value).alias("valor"),
+        F.sum("_n").alias("_N"),
+        F.sum("_v").alias("_V"),
+        F.sum(F.col("_n") * (2 * F.col("_cv") - F.col("_v"))).alias("_A"),
+    )
+    index = F.when(F.col("_V") != 0, F.lit(1.0) - F.col("_A") / (F.col("_N") * F.col("_V")))
+    return totals.select("unidades", "peso", "valor", index.alias("indice_concentracion"))

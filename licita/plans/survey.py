@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from licita.functions.numbers import money
 from licita.functions.text import match_key, pad_code, title_word
-from licita.operators.inequality import weighted_gini
+from licita.operators.inequality import concentration_index, weighted_gini
 from licita.operators.joins import small_side
-from licita.operators.numbering import running_total
 from licita.plans.analytics import departments, value_by_department_name
 from licita.plans.common import SURVEY, TERRITORIES, archive, latest_awards
 from licita.schema import STAR_CUTOFF
@@ -172,9 +171,6 @@ def spending_concentration_by_poverty(
     rate take part; one without matched awards counts with zero value. Ties in the rate are
     ranked by department code.
 
-    With V_t the running value up to and including department t in that order, v_t its value,
-    n_t its population, P and V the totals, the area sum is sum_t n_t (2 V_t - v_t) / (P V),
-    so the index is one running total and one aggregation.
     """
     f = latest_awards(archive(spark, tables_dir), cutoff).withColumn(
         "valor", money("valor_total_adjudicacion")
@@ -192,30 +188,21 @@ def spending_concentration_by_poverty(
         .select(
             "codigo_departamento",
             "tasa",
-            F.col("poblacion").cast("double").alias("_n"),
+            "poblacion",
             F.coalesce(F.col("valor"), F.lit(0)).alias("valor"),
         )
-        .withColumn("_v", F.col("valor").cast("double"))
     )
-    cum = running_total(
+    index = concentration_index(
         ranked,
         [F.col("tasa").desc(), F.col("codigo_departamento").asc()],
-        F.col("_v"),
-        "_cv",
+        "valor",
+        "poblacion",
     )
-    totals = cum.agg(
-        F.count(F.lit(1)).alias("departamentos"),
-        F.sum("_n").cast("bigint").alias("poblacion"),
-        F.sum("valor").cast("decimal(38,2)").alias("valor"),
-        F.sum("_n").alias("_P"),
-        F.sum("_v").alias("_V"),
-        F.sum(F.col("_n") * (2 * F.col("_cv") - F.col("_v"))).alias("_A"),
-    )
-    index = F.when(
-        F.col("_V") != 0, F.lit(1.0) - F.col("_A") / (F.col("_P") * F.col("_V"))
-    )
-    return totals.select(
-        "departamentos", "poblacion", "valor", index.alias("indice_concentracion")
+    return index.select(
+        F.col("unidades").alias("departamentos"),
+        F.col("peso").cast("bigint").alias("poblacion"),
+        F.col("valor").cast("decimal(38,2)").alias("valor"),
+        "indice_concentracion",
     )
 
 
