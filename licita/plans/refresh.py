@@ -188,8 +188,15 @@ def refresh_archive(
 def refreshed_archive(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = AS_OF, lookback_days: int = 1
 ) -> DataFrame:
+    """Refresh the partitioned archive under ``out_dir`` with the fetched rows of ``tables_dir``.
+
+    The archive is seeded from the text archive only when ``out_dir`` holds none yet; a later
+    run into the same folder reads the stored archive and appends just the window's new rows,
+    so a daily run never rewrites the archive.
+    """
     path = os.path.join(out_dir, "archivo")
-    write_archive(archive(spark, tables_dir), path)
+    if read_if_present(spark, path) is None:
+        write_archive(archive(spark, tables_dir), path)
     fetched = read_table(spark, tables_dir, FETCHED)
     return refresh_archive(spark, path, fetched, as_of, lookback_days)
 

@@ -86,3 +86,18 @@ def test_stored_max_on_partitions_equals_full_scan(spark, scratch, as_of):
     assert refresh.stored_max(stored, as_of, probes=2) == refresh.stored_max(
         stored.drop(*refresh.PARTITIONS), as_of
     )
+
+
+def test_rerun_into_the_same_folder_appends_nothing_and_keeps_stored_files(spark, sf_dir, scratch):
+    """A second daily run into the same folder reads the stored archive instead of rewriting it;
+    the fetched rows it already loaded repeat stored rows and are not loaded again."""
+    import glob
+    import os
+
+    first = refresh.daily_refresh(spark, sf_dir, out_dir=scratch).toPandas()
+    stored = sorted(glob.glob(os.path.join(scratch, "archivo", "*", "*", "*.parquet")))
+    second = refresh.daily_refresh(spark, sf_dir, out_dir=scratch).toPandas()
+    assert len(second) == len(first)
+    assert sorted(second["registro_id"]) == sorted(first["registro_id"])
+    after = sorted(glob.glob(os.path.join(scratch, "archivo", "*", "*", "*.parquet")))
+    assert set(stored) <= set(after)
