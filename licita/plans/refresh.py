@@ -273,11 +273,17 @@ def current_awards_upsert(
 ) -> DataFrame:
     """Merge the fetched rows into the stored table of latest award versions (no cutoff):
     a key's row is replaced by a newer version, or an equal one with a larger load id, and new
-    keys are inserted."""
+    keys are inserted.
+
+    The table is created from the text archive only when ``out_dir`` holds none yet; a later
+    run into the same folder merges into the stored table, rewriting only the buckets the
+    arriving keys fall in.
+    """
     path = os.path.join(out_dir or job_dir(spark, "vigentes"), "vigentes")
     order = newest_first("version", "registro_id")
-    current = with_version(archive(spark, tables_dir)).withColumn("origen", F.lit("archivo"))
-    create_keyed_table(current, path, AWARD_KEY, order, buckets)
+    if read_if_present(spark, path) is None:
+        current = with_version(archive(spark, tables_dir)).withColumn("origen", F.lit("archivo"))
+        create_keyed_table(current, path, AWARD_KEY, order, buckets)
     arriving = with_version(read_table(spark, tables_dir, FETCHED)).withColumn(
         "origen", F.lit("nuevo")
     )

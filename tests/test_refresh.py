@@ -101,3 +101,12 @@ def test_rerun_into_the_same_folder_appends_nothing_and_keeps_stored_files(spark
     assert sorted(second["registro_id"]) == sorted(first["registro_id"])
     after = sorted(glob.glob(os.path.join(scratch, "archivo", "*", "*", "*.parquet")))
     assert set(stored) <= set(after)
+
+
+def test_upsert_rerun_into_the_same_folder_keeps_the_table(spark, sf_dir, scratch):
+    """Merging the same fetched rows again into the stored table changes no row."""
+    cols = ["id_del_proceso", "id_adjudicacion", "registro_id", "origen"]
+    first = refresh.current_awards_upsert(spark, sf_dir, out_dir=scratch).select(*cols)
+    first = sorted(map(tuple, first.toPandas().astype(str).values))
+    second = refresh.current_awards_upsert(spark, sf_dir, out_dir=scratch).select(*cols)
+    assert sorted(map(tuple, second.toPandas().astype(str).values)) == first
