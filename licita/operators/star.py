@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from licita.functions.numbers import money, whole_number
 from licita.functions.periods import calendar_parts
-from licita.operators.joins import fits_broadcast, null_safe_on, small_side
+from licita.operators.joins import fit_broadcast_each, null_safe_on, small_side
 from licita.operators.numbering import number_rows
 from licita.schema import AWARD_KEY, COUNTER_FIELDS, FACT_COLUMNS, MONEY_FIELDS
 from licita.session import materialise
@@ -206,7 +206,8 @@ def fact_table(latest: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
     shuffled once, on the award key, instead of once per large dimension.
     """
     sides = {d.name: member_side(dimensions[d.name], d) for d in ALL_DIMENSIONS}
-    small = [d for d in ALL_DIMENSIONS if fits_broadcast(sides[d.name])]
+    fits = fit_broadcast_each(sides)
+    small = [d for d in ALL_DIMENSIONS if fits[d.name]]
     large = [d for d in ALL_DIMENSIONS if d not in small]
     rows = latest
     for dim in small:

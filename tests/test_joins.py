@@ -1,6 +1,6 @@
 """Broadcasts are allowed only for tables proven small in rows and in bytes."""
 
-from licita.operators.joins import fits_broadcast, row_bytes
+from licita.operators.joins import fit_broadcast_each, fits_broadcast, row_bytes
 
 
 def test_row_and_byte_bounds(spark):
@@ -16,3 +16,16 @@ def test_row_bytes_counts_text_and_nested_values(spark):
     df = spark.createDataFrame([("ab", [1, 2], 7)], "s string, a array<int>, n int")
     # 16 per row, 2 for the text, 5 for "[1,2]", 8 for the integer.
     assert df.select(row_bytes(df).alias("b")).first().b == 16 + 2 + 5 + 8
+
+
+def test_several_tables_checked_in_one_job_agree_with_one_at_a_time(spark):
+    # Made-up tables: 100 wide rows, 10 narrow rows, and an empty one.
+    wide = spark.createDataFrame([("x" * 1000, i) for i in range(100)], "name string, n int")
+    narrow = spark.createDataFrame([(str(i),) for i in range(10)], "code string")
+    empty = spark.createDataFrame([], "code string")
+    frames = {"wide": wide, "narrow": narrow, "empty": empty}
+    for max_rows, max_bytes in [(100, 200_000), (99, 200_000), (100, 50_000), (5, 10)]:
+        both = fit_broadcast_each(frames, max_rows=max_rows, max_bytes=max_bytes)
+        one = {k: fits_broadcast(df, max_rows, max_bytes) for k, df in frames.items()}
+        assert both == one
+    assert fit_broadcast_each({}) == {}
