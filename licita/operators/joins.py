@@ -62,35 +62,6 @@ def fits_broadcast(
     return stats["n"] <= rows_limit and (stats["b"] or 0) <= bytes_limit
 
 
-def fit_broadcast_each(
-    frames: dict[str, DataFrame], max_rows: int | None = None, max_bytes: int | None = None
-) -> dict[str, bool]:
-    """``fits_broadcast`` for several tables at once, in one Spark job instead of one each.
-
-    Every table contributes at most its row limit plus one row, so the job stays small.
-    """
-    if not frames:
-        return {}
-    parts = []
-    limits = {}
-    for name, df in frames.items():
-        rows_limit = max_rows if max_rows is not None else broadcast_limit(df)
-        bytes_limit = max_bytes if max_bytes is not None else broadcast_byte_limit(df)
-        limits[name] = (rows_limit, bytes_limit)
-        head = df.limit(rows_limit + 1)
-        parts.append(head.select(F.lit(name).alias("_t"), row_bytes(head).alias("_b")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionAll(part)
-    per_table = union.groupBy("_t").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("b"))
-    stats = {r["_t"]: (r["n"], r["b"] or 0) for r in per_table.collect()}
-    out = {}
-    for name, (rows_limit, bytes_limit) in limits.items():
-        n, b = stats.get(name, (0, 0))
-        out[name] = n <= rows_limit and b <= bytes_limit
-    return out
-
-
 def small_side(
     df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
