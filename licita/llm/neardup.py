@@ -4,8 +4,10 @@ Two texts are linked when the Jaccard similarity of their sets of word shingles
 threshold; linked texts form groups through any chain of links. Steps:
 
 1. Every text becomes a fingerprint: an identity of its shingle set, MinHash samples in bands,
-   and an odd sketch, a bitmap in which each sample flips one bit. The number of differing bits
-   of two sketches estimates how many samples differ, precisely where similarity is high.
+   and an odd sketch. For the sketch the range of hash values is cut into bins, the smallest
+   shingle of each bin is a sample, and each sample flips one bit of a bitmap. The number of
+   differing bits of two sketches estimates how many samples differ, precisely where similarity
+   is high.
 2. Texts with the same set form one class; only one fingerprint per class goes on.
 3. Classes that agree in a whole band share a bucket. Members are compared with two members of
    each bucket chosen at random, never all with all; the sketches drop dissimilar pairs inside
@@ -32,17 +34,14 @@ from licita.session import python_workers_import_package
 
 BANDS, ROWS = 30, 5
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 BITMAP_BITS = 24
 REMEMBERED_TEXTS = 100_000
-# The sketch estimate errs by about 0.04 (one standard deviation); pairs estimated within this
-# margin below the threshold are still confirmed on full sets.
-SKETCH_MARGIN = 0.2
+SKETCH_ERRORS = 4.5
 
 _random = np.random.default_rng(8)
 _TIMES = _random.integers(1 << 31, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _PLUS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32)
-_SALT = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
 _BAND_TIMES = _random.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 4096
@@ -76,7 +75,9 @@ def fingerprint(shingles: np.ndarray) -> tuple[int, list[int], list[int]]:
         np.minimum(samples, values.min(axis=1), out=samples)
     samples = samples.astype(np.uint64)
     bands = mixed((samples.reshape(BANDS, ROWS) * _BAND_TIMES).sum(axis=1, dtype=np.uint64))
-    bits = (mixed(samples ^ _SALT) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    bins = shingles // np.uint64((1 << 64) // SKETCH_BITS)
+    smallest = shingles[np.concatenate([[True], bins[1:] != bins[:-1]])]
+    bits = (mixed(smallest) % np.uint64(SKETCH_BITS)).astype(np.int64)
     odd = np.bincount(bits, minlength=SKETCH_BITS) & 1
     sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
     return set_identity(shingles), bands.view(np.int64).tolist(), sketch.tolist()
@@ -164,19 +165,35 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
     )
 
 
+def _sketch_limit(sizes: Column, similarity: float) -> Column:
+    """The most differing sketch bits expected of two sets with ``sizes`` shingles together and
+    just the wanted similarity, plus ``SKETCH_ERRORS`` standard deviations.
+
+    The sets' union fills some of the bins. A bin whose smallest shingle is in one set only
+    flips a bit for it, and another where the other set has something in that bin; bits flipped
+    twice are lost."""
+    union = sizes / (1 + similarity)
+    filled = 1 - F.exp(-union / SKETCH_BITS)
+    flips = 2 - F.exp(-sizes / (2 * SKETCH_BITS))
+    mean = SKETCH_BITS * filled * (1 - similarity) * flips
+    spread = (SKETCH_BITS * similarity * (1 - similarity)) ** 0.5 * filled * flips
+    most = mean + SKETCH_ERRORS * spread
+    left = F.exp(-2 * most / SKETCH_BITS)
+    lost = SKETCH_BITS / 4 * (1 - left * left) - most * left * left
+    return SKETCH_BITS / 2 * (1 - left) + SKETCH_ERRORS * F.sqrt(F.greatest(lost, F.lit(1.0)))
+
+
 def _close(a: str, b: str, percent: int) -> Column:
     """Whether sizes and odd sketches of two rows leave room for the wanted similarity."""
     differing = F.lit(0)
     for i in range(SKETCH_BITS // 64):
         one, other = F.col(f"{a}.sketch")[i], F.col(f"{b}.sketch")[i]
         differing = differing + F.bit_count(one.bitwiseXOR(other))
-    least = max(percent / 100 - SKETCH_MARGIN, 0)
-    expected = SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))
     n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (
-        (differing <= int(expected))
-        & (n_a * 100 >= n_b * percent)
+        (n_a * 100 >= n_b * percent)
         & (n_b * 100 >= n_a * percent)
+        & (differing <= _sketch_limit(n_a + n_b, percent / 100))
     )
 
 
