@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licita.llm import neardup, quality
+from licita.llm import bpe, neardup, packing, quality, sharding, vectors
 from licita.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document: too short, too repetitive, or far from the
@@ -19,3 +21,40 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neardup.near_duplicates(
         read_table(spark, tables_dir, "documents"), shingle_words=4, percent=80
     ).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, cut and packed into sequences of 2048, with a checksum of the
+    ids of each piece and its place."""
+    pieces = packing.token_pieces(
+        read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(TOKENIZER)
+    )
+    return packing.pack(pieces)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document and digests of its ids and of the text they decode to."""
+    docs = read_table(spark, tables_dir, "documents")
+    return bpe.encoding_digests(bpe.encode_and_decode(docs, bpe.tokenizer_json(TOKENIZER)))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in uniformly random order in eight shards whose row counts differ by one at
+    most, with the size and checksum of each text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(docs).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows nearest by inner product to every embedding whose id is divisible by 50."""
+    rows = vectors.integer_vectors(read_table(spark, tables_dir, "embeddings"))
+    return vectors.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
