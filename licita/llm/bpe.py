@@ -5,12 +5,11 @@ Two encoders, both equal to the tokenizers library on every text:
 * ``WordEncoder`` looks words up that it has met before. It applies where the vocabulary's
   normaliser and split pattern never look across a space.
 * ``TreeEncoder`` adds tree concatenation for long texts: halves are cut down to leaves wherever
-  the middle falls, the leaves are encoded in one parallel call, and neighbours are joined by
+  the middle falls, the leaves are encoded independently in one batch, and neighbours are joined by
   encoding a window around the cut again. The window grows until its tokens agree with both
   sides; the rest of both sides then stands as it is.
 """
 
-import hashlib
 import json
 import os
 import unicodedata
@@ -20,14 +19,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from licita.session import python_workers_import_package
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 256
+# Byte-level vocabularies write each byte as a printable character: printable Latin-1 characters
+# stand for themselves, the other bytes follow from U+0100 on in order.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -62,6 +66,12 @@ class WordEncoder:
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         self.words = _plain(json.dumps(parts | {"normalizer": None})) if self.by_word else None
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        if self.words:
+            self.model = self.words.model
+            self.packed = [i.to_bytes(4, "little") for i in range(self.words.get_vocab_size())]
+            signs = self.words.encode_batch([".", ","], add_special_tokens=False)
+            self.signs = {s: np.array(f.ids, dtype="<u4").tobytes() for s, f in zip(".,", signs)}
 
     def _splits(self, text: str) -> bool:
         if not self.by_word or any(token in text for token in self.special):
@@ -72,14 +82,33 @@ class WordEncoder:
             return False
         return True
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of letters only, which the split pattern keeps whole."""
+        if word not in self.known:
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            self.known[word] = b"".join([self.packed[t.id] for t in self.model.tokenize(signs)])
+        return self.known[word]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {"": b""}
+        rest = []
+        for word in words - self.known.keys():
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word.isalpha():
+                self._letters(word)
+            elif word[-1] in ".," and word[:-1].isalpha():
+                self.known[word] = self._letters(word[:-1]) + self.signs[word[-1]]
+            else:
+                rest.append(word)
+        if rest:
+            for word, found in zip(rest, self.words.encode_batch_fast(rest, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.lower().replace("\n", " ").split(" ") if self._splits(t) else None for t in texts]
-        new = list(set().union(*(s for s in split if s)) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = list(set().union(*(s for s in split if s)) - {""})
-        for word, found in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False) if new else []):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(set().union(*(s for s in split if s)))
         whole = [t for t, s in zip(texts, split) if s is None]
         rest = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False) if whole else [])
         return [
@@ -205,13 +234,15 @@ class TreeEncoder:
 
 @lru_cache(maxsize=2)
 def shared_encoder(kind: type, config: str):
-    """One encoder per Python worker, so that tasks share the words it remembers."""
+    """One encoder per Python worker, so that tasks share the words it remembers. Spark runs a
+    task per core, so the library starts no threads of its own unless told to."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return kind(config)
 
 
 def encode_and_decode(docs: DataFrame, config: str) -> DataFrame:
-    """``doc_id, ids, decoded`` of every text: its token ids (little-endian unsigned 32-bit
-    integers) and the text they decode to. A null text counts as empty."""
+    """``doc_id, ids, decoded`` of every text: its token ids and the text they decode to. A null
+    text counts as empty."""
     python_workers_import_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(config)
 
@@ -220,39 +251,28 @@ def encode_and_decode(docs: DataFrame, config: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                decoded = encoder.tokenizer.decode_batch(
-                    [np.frombuffer(i, dtype="<u4").tolist() for i in ids], skip_special_tokens=False
-                )
+                found = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                ids = [np.frombuffer(i, dtype="<i4") for i in found]
+                decoded = [
+                    encoder.tokenizer.decode(i.tolist(), skip_special_tokens=False) for i in ids
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
                     names=["doc_id", "ids", "decoded"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(both, "doc_id bigint, ids binary, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(
+        both, "doc_id bigint, ids array<int>, decoded string"
+    )
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of rows with ``doc_id, ids, decoded``;
     ids are digested as decimals joined by one space."""
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimals: dict[int, str] = {}
-        for batch in batches:
-            counts, ids_sha, text_sha = [], [], []
-            for ids, decoded in zip(batch.column("ids"), batch.column("decoded")):
-                numbers = np.frombuffer(ids.as_py(), dtype="<u4").tolist()
-                for n in set(numbers) - decimals.keys():
-                    decimals[n] = str(n)
-                counts.append(len(numbers))
-                joined = " ".join(map(decimals.__getitem__, numbers))
-                ids_sha.append(hashlib.sha256(joined.encode()).hexdigest())
-                text_sha.append(hashlib.sha256(decoded.as_py().encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return encoded.mapInArrow(
-        digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    decimals = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

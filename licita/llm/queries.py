@@ -1,9 +1,9 @@
 """The jobs of this subpackage over a folder of tables, each ``job(spark, tables_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licita.llm import bpe, neardup, packing, quality, sharding, vectors
+from licita.llm import bpe, brown, neardup, packing, quality, sharding, vectors
 from licita.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -58,3 +58,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five rows nearest by inner product to every embedding whose id is divisible by 50."""
     rows = vectors.integer_vectors(read_table(spark, tables_dir, "embeddings"))
     return vectors.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
+
+
+def _remainder_5(doc_id: str) -> Column:
+    """A fixed fifth per value: the checksum of the id as text, modulo 5 (null: as empty)."""
+    return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")), F.lit(5))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under single-token counts and under the class-based
+    bigram model, both learned from four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    return brown.score_texts(
+        docs.select("doc_id", "text", (_remainder_5("doc_id") == 1).alias("held_out"))
+    )

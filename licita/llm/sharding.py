@@ -75,7 +75,8 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 1) -> D
         "part int, ends array<bigint>",
     )
     blocks = max(1, total // shards // ROWS_PER_BLOCK)
-    dealt = staged.join(ends, "part").select(
+    # The matrix is on the driver already and has one short line per partition.
+    dealt = staged.join(F.broadcast(ends), "part").select(
         "row",
         F.size(F.filter("ends", lambda end: end <= F.col("nth"))).alias("shard"),
         F.xxhash64(F.lit(seed + 1), "part", "nth").alias("key"),

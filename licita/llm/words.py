@@ -76,3 +76,14 @@ def word_hashes(text: bytes, fold_case: bool = False) -> np.ndarray:
         out.append(_piece_hashes(piece, table))
         at += len(piece)
     return np.concatenate(out)
+
+
+def word_endings(text: bytes) -> np.ndarray:
+    """For each word its last byte times 256 plus the byte before it (0 if none), with A-Z read
+    as a-z."""
+    data = np.frombuffer(text.lower(), dtype=np.uint8)
+    inside = np.zeros(len(data) + 1, dtype=bool)
+    inside[:-1] = ~SEPARATOR[data]
+    last = np.flatnonzero(inside[:-1] & ~inside[1:])
+    before = np.where((last > 0) & inside[last - 1], data[last - 1], 0)
+    return data[last].astype(np.int64) * 256 + before
