@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licita.llm import bpe, brown, neardup, packing, quality, sharding, vectors
+from licita.llm import bpe, brown, neardup, packing, quality, secret_scan, sharding, toxicity, vectors
 from licita.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,26 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brown.score_texts(
         docs.select("doc_id", "text", (_remainder_5("doc_id") == 1).alias("held_out"))
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document from 0 to 1, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _remainder_5("doc_id") == 0
+    model = toxicity.train(
+        toxicity.labelled_sample(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    )
+    return toxicity.score_texts(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: counts and digest of those with a pattern, and the spans of
+    all, with the random strings that the character models find."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratios = secret_scan.learn_log_ratios(secret_scan.labelled_strings(docs))
+    return secret_scan.secret_digests(docs, ratios)
