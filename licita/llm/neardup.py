@@ -340,3 +340,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             F.col("root").alias("group_key"),
         )
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of linked texts, with all columns of ``docs``; rows without words
+    all stay. Rows are told apart by number, so ids may be null or repeated."""
+    rows = written(
+        docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")),
+        "numbered-texts",
+    )
+    found = near_duplicates(rows.select("doc_id", "row.text"), shingle_words, percent)
+    return rows.join(found.where("kept").select("doc_id"), "doc_id").select("row.*")
