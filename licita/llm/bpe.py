@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from licita.session import python_workers_import_package
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
 TEXTS_AT_ONCE = 256

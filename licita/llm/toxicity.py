@@ -35,7 +35,7 @@ SHORTEST_STEM, LONGEST_STEM = 3, 8
 # toxic texts and after this many different words (copies of one text repeat the word before).
 MIN_RATIO, MIN_SHARE, MIN_CONTEXTS = 15, 0.01, 5
 ORDINARY_STEMS = 2000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 # A word's first letters: it has no longer beginning.
 _WORD = re.compile(r"([^\W\d_]{3,8})[^\W\d_]*")
@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keep: Sequence[str]) -> D
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t) for t in batch.column("_scored").to_pylist()]
+            found = [shared.value.score(t.as_py()) for t in batch.column("_scored")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(found, pa.float64())], names=[*keep, "toxicity"]
             )
