@@ -10,8 +10,9 @@ threshold; linked texts form groups through any chain of links. Steps:
    is high.
 2. Texts with the same set form one class; only one fingerprint per class goes on.
 3. Classes that agree in a whole band share a bucket. Members are compared with two members of
-   each bucket chosen at random, never all with all; the sketches drop dissimilar pairs inside
-   the join and the rest are confirmed on their full shingle sets.
+   each bucket, never all with all: the smallest identity, which the many buckets of a large
+   group often share, and one chosen at random. The sketches drop dissimilar pairs inside the
+   join and the rest are confirmed on their full shingle sets.
 4. Links join classes into components. Where a bucket still holds several components, every
    member outside the largest one is compared with the members of the others, so no link that
    could join two components is left out.
@@ -171,7 +172,7 @@ def _sketch_limit(sizes: Column, similarity: float) -> Column:
 
     The sets' union fills some of the bins. A bin whose smallest shingle is in one set only
     flips a bit for it, and another where the other set has something in that bin; bits flipped
-    twice are lost."""
+    twice are lost, so no more differ than were flipped."""
     union = sizes / (1 + similarity)
     filled = 1 - F.exp(-union / SKETCH_BITS)
     flips = 2 - F.exp(-sizes / (2 * SKETCH_BITS))
@@ -180,7 +181,8 @@ def _sketch_limit(sizes: Column, similarity: float) -> Column:
     most = mean + SKETCH_ERRORS * spread
     left = F.exp(-2 * most / SKETCH_BITS)
     lost = SKETCH_BITS / 4 * (1 - left * left) - most * left * left
-    return SKETCH_BITS / 2 * (1 - left) + SKETCH_ERRORS * F.sqrt(F.greatest(lost, F.lit(1.0)))
+    seen = SKETCH_BITS / 2 * (1 - left) + SKETCH_ERRORS * F.sqrt(F.greatest(lost, F.lit(1.0)))
+    return F.least(seen, most)
 
 
 def _close(a: str, b: str, percent: int) -> Column:
@@ -245,12 +247,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     hubs = (
         buckets.groupBy("bucket")
         .agg(
-            F.count(F.lit(1)).alias("members"), F.min(shuffled).alias("lo"), F.max(shuffled).alias("hi")
+            F.count(F.lit(1)).alias("members"),
+            F.min("shingle_class").alias("hub_1"),
+            F.max(shuffled).alias("hi"),
         )
         .where("members > 1")
         .select(
             "bucket",
-            F.col("lo").bitwiseXOR(F.col("bucket")).alias("hub_1"),
+            "hub_1",
             F.col("hi").bitwiseXOR(F.col("bucket")).alias("hub_2"),
         )
     )
