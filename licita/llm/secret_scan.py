@@ -26,6 +26,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # A string must be this much likelier (in natural logarithms) as a random one: about as much as
 # ordinary strings outnumber secrets.
 MIN_LOG_RATIO = 12.0
+SMOOTHING = 0.1
 SAMPLE_TEXTS = 2000
 SAMPLE_KEYS = 2000
 MASK = "[secret]"
@@ -179,7 +180,7 @@ def learn_log_ratios(strings: DataFrame) -> list[float]:
     """For each pair of characters of ``ALPHABET``, the logarithm of how much likelier the second
     follows the first in random strings than in others. ``strings`` has ``string, random``."""
     size = len(ALPHABET)
-    counts = {True: [0.5] * size * size, False: [0.5] * size * size}
+    counts = {True: [SMOOTHING] * size * size, False: [SMOOTHING] * size * size}
     pairs = strings.select(
         "random",
         F.explode(F.regexp_extract_all("string", F.lit(f"(?=([{ALPHABET}]{{2}}))"), F.lit(1))).alias("pair"),
