@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Money: a plain decimal number with at most two decimals.
-MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 # Counters: a whole number, optionally written with a zero fraction such as ``2.0``.
-COUNTER_PATTERN = r"^-?\d+(\.0+)?$"
+COUNTER_PATTERN = r"^-?\d+(\.0+)?\z"
 
 MONEY_TYPE = DecimalType(24, 2)
 

@@ -29,8 +29,8 @@ def _col(c) -> Column:
 
 
 def strip_accents(c) -> Column:
-    """Remove diacritics from Latin letters."""
-    return F.translate(_col(c), _ACCENTED, _PLAIN)
+    """Remove diacritics from Latin letters, also those stored as separate combining marks."""
+    return F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), _ACCENTED, _PLAIN)
 
 
 def fold_text(c) -> Column:
@@ -62,4 +62,4 @@ def clean_nit(c) -> Column:
 
 def match_key(c) -> Column:
     """Place names compared ignoring case, accents and surrounding blanks."""
-    return strip_accents(F.lower(F.trim(_col(c))))
+    return strip_accents(F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", "")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of a time text: date, then an optional time with optional fraction and Z.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?\z"
 
 
 def _col(c) -> Column:
@@ -33,9 +33,13 @@ def time_text(c) -> Column:
 
 
 def utc_time(c) -> Column:
-    """Parse a text column to a zoned ``timestamp``, reading text without zone (or with Z) as UTC."""
-    ntz = time_text(c)
-    return F.to_utc_timestamp(ntz.cast("timestamp"), F.current_timezone())
+    """Parse a text column to a zoned ``timestamp``, reading text without zone (or with Z) as UTC,
+    whatever the session's time zone."""
+    s = _col(c)
+    time = F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00"))).otherwise(
+        F.regexp_replace(s, "Z$", "")
+    )
+    return F.when(s.rlike(TIME_TEXT_PATTERN), F.concat(time, F.lit("Z")).try_cast("timestamp"))
 
 
 def version_time(last_published, published) -> Column:

@@ -53,12 +53,12 @@ def fits_broadcast(
     """Whether ``df`` is small enough to ship to every executor: at most ``max_rows`` rows and
     an estimated ``max_bytes`` bytes.
 
-    Reads at most ``max_rows + 1`` rows, so call it on a small or already materialised table.
+    Every task counts its own rows, so only counts are moved; call it on a table that is cheap to
+    read, such as a materialised one.
     """
     rows_limit = max_rows if max_rows is not None else broadcast_limit(df)
     bytes_limit = max_bytes if max_bytes is not None else broadcast_byte_limit(df)
-    head = df.limit(rows_limit + 1)
-    stats = head.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(head)).alias("b")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df)).alias("b")).first()
     return stats["n"] <= rows_limit and (stats["b"] or 0) <= bytes_limit
 
 

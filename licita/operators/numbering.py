@@ -4,9 +4,6 @@ A global ``row_number()`` (a window with no partition) moves every row into one
 rows are range-partitioned on the order, each range is materialised once (so every pass sees the
 same ranges), per-range totals are summed into offsets on a table of one row per range and group,
 and each range is then numbered on its own. The result equals the global window.
-
-Inputs counted below ``spark.licita.singleTaskMaxRows`` rows (default 1,000,000), such as most
-dimensions, skip the ranges and use the plain window: one task then holds at most that many rows.
 """
 
 from collections.abc import Sequence
@@ -18,15 +15,6 @@ from licita.operators.joins import null_safe_on, small_side
 from licita.session import materialise
 
 
-SINGLE_TASK_ROWS_CONF = "spark.licita.singleTaskMaxRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def _fits_one_task(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-    return df.limit(limit + 1).count() <= limit
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -47,11 +35,6 @@ def running_total(
     ``order`` should be a total order inside a group so the result is deterministic.
     """
     group_cols = list(group_cols)
-    if _fits_one_task(df):
-        whole = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(value).over(whole))
     n = _partitions(df, partitions)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ranged = materialise(

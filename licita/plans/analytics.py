@@ -138,7 +138,7 @@ def territorial_spending_per_capita(
         "departamento",
         "poblacion",
         valor.alias("valor"),
-        (valor.cast("double") / F.col("poblacion")).alias("per_capita"),
+        F.try_divide(valor.cast("double"), F.col("poblacion")).alias("per_capita"),
     )
 
 
@@ -148,9 +148,11 @@ def spending_gap_indicator(
     """Share of matched awarded value minus share of population, per department."""
     per = territorial_spending_per_capita(spark, tables_dir, cutoff)
     everything = Window.partitionBy()
-    gasto = F.col("valor").cast("double") / F.sum(F.col("valor").cast("double")).over(everything)
-    pobl = F.col("poblacion").cast("double") / F.sum(F.col("poblacion").cast("double")).over(
-        everything
+    gasto = F.col("valor").cast("double") / F.nullif(
+        F.sum(F.col("valor").cast("double")).over(everything), F.lit(0.0)
+    )
+    pobl = F.col("poblacion").cast("double") / F.nullif(
+        F.sum(F.col("poblacion").cast("double")).over(everything), F.lit(0.0)
     )
     out = per.select("codigo_departamento", gasto.alias("cuota_gasto"), pobl.alias("cuota_poblacion"))
     return out.withColumn("brecha", F.col("cuota_gasto") - F.col("cuota_poblacion"))
@@ -289,7 +291,7 @@ def awards_by_buyer_municipality(
         "poblacion",
         valor.alias("valor"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("adjudicaciones"),
-        (valor.cast("double") / F.col("poblacion")).alias("per_capita"),
+        F.try_divide(valor.cast("double"), F.col("poblacion")).alias("per_capita"),
     )
 
 

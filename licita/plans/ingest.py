@@ -55,7 +55,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = pages.successful(_pages(spark, tables_dir))
     keys = (
         pages.record_maps(responses)
-        .select("pagina_id", "periodo", F.explode(F.map_keys("r")).alias("clave"))
+        .select("pagina_id", "periodo", F.explode_outer(F.map_keys("r")).alias("clave"))
         .distinct()
     )
     names = latest_field_names(spark, tables_dir)
@@ -136,7 +136,8 @@ def _backfill(
     written = spark.read.parquet(archive_path)
     stored = spark.read.parquet(os.path.join(out_dir, "reporte"))
     expected = stored.agg(F.coalesce(F.sum("registros"), F.lit(0)).alias("n")).first().n
-    loaded = written.count()
+    periods = [r.periodo for r in stored.select("periodo").distinct().collect()]
+    loaded = written.where(F.col("periodo").isin(periods)).count()
     if loaded != expected:
         raise BackfillCheckError(f"archived {loaded} rows but the pages hold {expected} records")
     return written.select(*columns, *SOURCE_FIELDS, GEO_FIELD)

@@ -25,7 +25,7 @@ from licita.plans.profile import counts_per_day
 from licita.plans.star import build_star
 from licita.schema import AWARD_KEY, PUBLISHED, SOURCE_FIELDS, STAR_CUTOFF
 from licita.session import job_dir
-from licita.sources.archive import append_partitions, write_partitions
+from licita.sources.archive import append_partitions, read_archive, write_partitions
 from licita.sources.tables import read_table
 
 AS_OF = "2026-08-12"
@@ -178,11 +178,12 @@ def refresh_archive(
         template = fetched.limit(0)
     else:
         latest = stored_max(stored, as_of)
+        stored = read_archive(spark, path)
         template = stored
     start = window_start(latest, lookback_days)
     new = rows_to_load(template, fetched, start, end)
     append_partitions(with_partition(new).withColumn("origen", F.lit("nuevo")), path, PARTITIONS)
-    return spark.read.parquet(path)
+    return read_archive(spark, path)
 
 
 def refreshed_archive(

@@ -125,12 +125,18 @@ def ingest_report(pages: DataFrame) -> DataFrame:
 
 
 def edge_repeats(responses: DataFrame) -> DataFrame:
-    """Records delivered two or more times within one period download (keys and values equal,
-    key order ignored): the record's process and award ids, occurrences and page offsets."""
-    recs = record_maps(responses)
-    canonical = F.to_json(F.array_sort(F.map_entries("r")))
+    """Records delivered two or more times within one period download (equal as JSON values, key
+    order ignored at every level): process and award ids, occurrences and page offsets."""
+    # A variant writes its keys in order and keeps numbers apart from text.
+    texts = F.transform(F.from_json("cuerpo", "array<variant>"), lambda v: F.to_json(v))
+    both = F.zip_with(
+        F.from_json("cuerpo", RECORD_MAPS),
+        texts,
+        lambda r, text: F.struct(r.alias("r"), text.alias("_rec")),
+    )
+    recs = responses.select(*REQUEST, F.inline(both))
     return (
-        recs.groupBy("periodo", canonical.alias("_rec"))
+        recs.groupBy("periodo", "_rec")
         .agg(
             F.first(F.col("r")["id_del_proceso"]).alias("id_del_proceso"),
             F.first(F.col("r")["id_adjudicacion"]).alias("id_adjudicacion"),

@@ -20,6 +20,7 @@ from licita.operators.latest import newest_first, non_null_keys
 from licita.operators.upsert import upsert
 from licita.schema import AWARD_KEY, LAST_PUBLISHED, PUBLISHED
 from licita.session import python_workers_import_package
+from licita.streaming.landing import file_stream
 
 # Versions travel through the state as text of fixed width, whose order is time order.
 VERSION_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -65,7 +66,7 @@ def start_latest_stream(
     schema: StructType,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -73,7 +74,7 @@ def start_latest_stream(
     bucketed table at ``table`` (created by the first batch)."""
     python_workers_import_package(spark)
     rows = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        file_stream(spark, schema, landing, files_per_batch)
     )
     versions = non_null_keys(rows, AWARD_KEY).select(
         *AWARD_KEY,

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from licita.sources.pages import RECORD_ARRAY
 from licita.session import python_workers_import_package
+from licita.streaming.landing import file_stream
 
 TAKEN_SCHEMA = "periodo string, desplazamiento long, pagina_id long, cuerpo string"
 STATE_SCHEMA = "tomada boolean"
@@ -62,14 +63,14 @@ def start_page_stream(
     schema: StructType,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start expanding responses landing in ``landing`` into records under ``sink``,
     partitioned by period."""
     python_workers_import_package(spark)
     responses = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        file_stream(spark, schema, landing, files_per_batch)
     )
     taken = responses.select(
         "periodo", "desplazamiento", "pagina_id", "estado_http", "recibido_en", "cuerpo"

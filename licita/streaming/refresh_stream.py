@@ -24,6 +24,7 @@ from licita.plans.refresh import (
 )
 from licita.operators.upsert import read_if_present
 from licita.sources.archive import append_partitions
+from licita.streaming.landing import file_stream
 
 
 def fixed_window(
@@ -51,7 +52,7 @@ def start_refresh_stream(
     checkpoint: str,
     as_of: str = AS_OF,
     lookback_days: int = 1,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start refreshing ``archive_path`` from files landing in ``landing``."""
@@ -65,7 +66,7 @@ def start_refresh_stream(
         )
 
     arrivals = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        file_stream(spark, schema, landing, files_per_batch)
     )
     writer = arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,18 +1,10 @@
-"""Inequality indices against brute-force forms of their definitions, on both numbering paths."""
+"""Inequality indices against brute-force forms of their definitions."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from licita.operators.inequality import concentration_index, weighted_gini
-from licita.operators.numbering import SINGLE_TASK_ROWS_CONF
-
-
-@pytest.fixture(params=["ranges", "one_task"])
-def path(request, spark):
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0" if request.param == "ranges" else "1000000")
-    yield request.param
-    spark.conf.unset(SINGLE_TASK_ROWS_CONF)
 
 
 def trapezoid_index(rank, weight, value):
@@ -37,7 +29,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_concentration_index_matches_trapezoids(spark, path, name):
+def test_concentration_index_matches_trapezoids(spark, name):
     units = CASES[name]
     df = spark.createDataFrame(
         [(i, r, w, v) for i, (r, w, v) in enumerate(units)],
@@ -59,7 +51,7 @@ def test_concentration_index_matches_trapezoids(spark, path, name):
         assert got.indice_concentracion < 0
 
 
-def test_weighted_gini_matches_pairwise_definition(spark, path):
+def test_weighted_gini_matches_pairwise_definition(spark):
     # Made-up incomes and weights in two groups, with repeated values and a zero income.
     rows = [
         ("a", 1, 100.0, 2.0),

@@ -1,20 +1,12 @@
-"""The range-partitioned running total equals the plain window, on both paths."""
+"""The range-partitioned running total equals the plain window."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from licita.operators.numbering import SINGLE_TASK_ROWS_CONF, number_rows, running_total
+from licita.operators.numbering import number_rows, running_total
 
 
-@pytest.fixture(params=["ranges", "one_task"])
-def path(request, spark):
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0" if request.param == "ranges" else "1000000")
-    yield request.param
-    spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-
-
-def test_number_rows_matches_global_window(spark, path):
+def test_number_rows_matches_global_window(spark):
     # Made-up rows: repeated sort values, nulls and one large group, ordered with a tiebreak.
     rows = [(i % 7 if i % 11 else None, i, "g0" if i % 3 else "g1") for i in range(500)]
     df = spark.createDataFrame(rows, "v int, id int, g string")
@@ -24,7 +16,7 @@ def test_number_rows_matches_global_window(spark, path):
     assert sorted(map(tuple, got.values)) == sorted(map(tuple, want.values))
 
 
-def test_grouped_running_total_matches_window(spark, path):
+def test_grouped_running_total_matches_window(spark):
     rows = [(i % 4 if i % 9 else 2, float(i % 5), i, "a" if i % 10 else "b") for i in range(400)]
     df = spark.createDataFrame(rows, "v int, w double, id int, g string")
     order = [F.col("v").asc(), F.col("id").asc()]
@@ -34,6 +26,6 @@ def test_grouped_running_total_matches_window(spark, path):
     assert sorted(map(tuple, got.toPandas().values)) == sorted(map(tuple, want.toPandas().values))
 
 
-def test_empty_input(spark, path):
+def test_empty_input(spark):
     df = spark.createDataFrame([], "v int")
     assert number_rows(df, [F.col("v").asc()], "n").count() == 0

@@ -1,7 +1,6 @@
 import pytest
 
 from licita.operators.joins import BROADCAST_ROWS_CONF
-from licita.operators.numbering import SINGLE_TASK_ROWS_CONF
 from licita.plans import star, star_sql
 from licita.schema import FACT_COLUMNS
 from tests.compare import assert_same_rows
@@ -51,13 +50,11 @@ def test_flagship_matches_sql(spark, sf_dir, duck):
 
 @pytest.fixture()
 def large_table_paths(spark):
-    """Settings that make every join a shuffle join and number every dimension in ranges, the
-    plans taken when dimensions are too large to broadcast or to number in one task."""
+    """A setting that makes every join a shuffle join, as when dimensions are too large to
+    broadcast."""
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")
     yield
     spark.conf.unset(BROADCAST_ROWS_CONF)
-    spark.conf.unset(SINGLE_TASK_ROWS_CONF)
 
 
 def test_fact_on_large_table_paths_matches_sql(spark, sf_dir, duck, scratch, large_table_paths):
