@@ -24,7 +24,9 @@ from tokenizers import Tokenizer
 
 from licita.session import python_workers_import_package
 
+# Words an encoder remembers; encoding alone leaves a Python worker room for more.
 REMEMBERED_WORDS = 150_000
+REMEMBERED_WHEN_ENCODING = 500_000
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
 TEXTS_AT_ONCE = 256
@@ -55,7 +57,8 @@ class WordEncoder:
     a special token and other kinds of vocabulary go through the library whole.
     """
 
-    def __init__(self, config: str):
+    def __init__(self, config: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         self.tokenizer = _plain(config)
         parts = json.loads(config)
         steps = (parts.get("normalizer") or {}).get("normalizers", [])
@@ -90,7 +93,7 @@ class WordEncoder:
         return self.known[word]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.older, self.known = self.known, {"": b""}
         rest = []
         for word in words - self.known.keys():
@@ -146,7 +149,7 @@ class TreeEncoder:
     """Token ids of texts, with texts above ``leaf_chars`` joined from encoded halves."""
 
     def __init__(self, config: str, leaf_chars: int = LEAF_CHARS, window_chars: int = WINDOW_CHARS):
-        self.short = WordEncoder(config)
+        self.short = WordEncoder(config, REMEMBERED_WHEN_ENCODING)
         self.tokenizer = self.short.tokenizer
         self.leaf_chars, self.window_chars = leaf_chars, window_chars
         # Text this far from a cut is split as it would be without the cut.
