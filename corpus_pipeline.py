@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the rows its predecessor kept and returns rows with the columns of ``documents``;
-the last returns the pieces of the packed sequences. ``run`` writes every stage's rows to the
+the last returns the pieces of the packed sequences with their token ids. ``run`` writes every stage's rows to the
 session's shared folder and goes on from there, so a lost executor costs one stage's work at most.
 Rows with a null or empty text are no failure: the first stage rejects them as too short.
 """

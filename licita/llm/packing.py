@@ -28,15 +28,15 @@ END_ID = 0
 
 
 def token_pieces(docs: DataFrame, config: str, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of every text: ``doc_id, piece, start, length, ids_crc32`` and the piece's
-    number among those of its length in its task (``task, nth``).
+    """The pieces of every text: ``doc_id, piece, start, length``, their token ``ids`` and the
+    piece's number among those of its length in its task (``task, nth``).
 
     A text (null: empty) becomes its token ids and one ``END_ID``, cut every ``capacity`` ids.
     """
     python_workers_import_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(config)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
-    kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
+    names = ["doc_id", "piece", "start", "length", "task", "nth"]
+    kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4]
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,24 +46,27 @@ def token_pieces(docs: DataFrame, config: str, capacity: int = CAPACITY) -> Data
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                rows = []
+                rows, every = [], []
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at : at + 4 * capacity]
-                        length = len(own) // 4
-                        rows.append(
-                            (doc_id, piece, at // 4, length, zlib.crc32(own), task, int(seen[length]))
-                        )
+                    every += [ids, end]
+                    total = len(ids) // 4 + 1
+                    for piece, at in enumerate(range(0, total, capacity)):
+                        length = min(capacity, total - at)
+                        rows.append((doc_id, piece, at, length, task, int(seen[length])))
                         seen[length] += 1
+                # Pieces follow each other, so their ids are one array cut at the lengths.
+                cuts = np.cumsum([0, *[r[3] for r in rows]], dtype=np.int32)
+                ids = pa.array(np.frombuffer(b"".join(every), dtype="<i4"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names
+                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+                    + [pa.ListArray.from_arrays(pa.array(cuts), ids)],
+                    names=[*names, "ids"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
         pieces,
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task bigint, nth bigint",
+        "doc_id bigint, piece int, start bigint, length bigint, task bigint, nth bigint, ids array<int>",
     )
 
 
@@ -116,9 +119,14 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (with ``length, task, nth``) with the ``sequence_id`` and ``offset`` of each."""
+    """``pieces`` (with ``length, task, nth``) with the ``sequence_id`` and ``offset`` of each.
+
+    A sequence is the ``ids`` of its pieces in the order of their offsets."""
     pieces = written(pieces, "pieces")
-    per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
+    # Written, so that its true size is known and the pieces stay in place while it is small.
+    per_task = written(
+        pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece-counts"
+    )
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select(
         "length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
@@ -156,3 +164,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")
     return numbered.mapInArrow(places, schema)
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32`` in place of ``ids``: the CRC-32 of the piece's ids as
+    little-endian 32-bit integers."""
+    columns = [c for c in packed.columns if c != "ids"]
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            found = [zlib.crc32(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in columns], pa.array(found, pa.int64())],
+                names=[*columns, "ids_crc32"],
+            )
+
+    return packed.mapInArrow(checksums, packed.select(*columns).schema.add("ids_crc32", "long"))

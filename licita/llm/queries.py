@@ -29,7 +29,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(
         read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(TOKENIZER)
     )
-    return packing.pack(pieces)
+    return packing.with_checksums(packing.pack(pieces)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

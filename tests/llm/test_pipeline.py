@@ -31,7 +31,9 @@ def test_stages_drop_copies_and_toxic_texts_and_mask_secrets(spark, scratch):
     assert len(kept) == len(clean) + 1
     assert not any("vilgrox" in t or key in t for t in kept)
     assert sum(secret_scan.MASK in t for t in kept) == 1
-    assert corpus_pipeline.run(spark, scratch).agg(F.sum("length")).first()[0] > 90 * 150
+    packed = corpus_pipeline.run(spark, scratch)
+    assert packed.agg(F.sum("length")).first()[0] > 90 * 150
+    assert packed.where("size(ids) = length").count() == packed.count()
 
 
 def test_empty_documents(spark, scratch):

@@ -38,7 +38,9 @@ def test_tree_encoding_equals_the_library(spark, config, library):
 
 
 def test_packing_round_trip(spark, config, library):
-    packed = packing.pack(packing.token_pieces(documents(spark, TEXTS), config)).collect()
+    table = packing.pack(packing.token_pieces(documents(spark, TEXTS), config))
+    packed = table.collect()
+    checksums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(table).collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packed:
         pieces[row.doc_id].append(row)
@@ -49,7 +51,8 @@ def test_packing_round_trip(spark, config, library):
         assert [r.start for r in own] == list(range(0, len(ids), packing.CAPACITY))
         for r in own:
             part = np.array(ids[r.start : r.start + packing.CAPACITY], dtype="<u4")
-            assert (r.length, r.ids_crc32) == (len(part), zlib.crc32(part.tobytes()))
+            assert (r.length, r.ids) == (len(part), part.tolist())
+            assert checksums[doc_id, r.piece] == zlib.crc32(part.tobytes())
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):
