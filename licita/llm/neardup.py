@@ -172,7 +172,8 @@ def _sketch_limit(sizes: Column, similarity: float) -> Column:
 
     The sets' union fills some of the bins. A bin whose smallest shingle is in one set only
     flips a bit for it, and another where the other set has something in that bin; bits flipped
-    twice are lost, so no more differ than were flipped."""
+    twice are lost. Small sets differ in few bins, of which any may flip two bits: the last term
+    leaves room for that."""
     union = sizes / (1 + similarity)
     filled = 1 - F.exp(-union / SKETCH_BITS)
     flips = 2 - F.exp(-sizes / (2 * SKETCH_BITS))
@@ -181,8 +182,7 @@ def _sketch_limit(sizes: Column, similarity: float) -> Column:
     most = mean + SKETCH_ERRORS * spread
     left = F.exp(-2 * most / SKETCH_BITS)
     lost = SKETCH_BITS / 4 * (1 - left * left) - most * left * left
-    seen = SKETCH_BITS / 2 * (1 - left) + SKETCH_ERRORS * F.sqrt(F.greatest(lost, F.lit(1.0)))
-    return F.least(seen, most)
+    return SKETCH_BITS / 2 * (1 - left) + SKETCH_ERRORS * F.sqrt(F.greatest(lost, F.lit(1.0)))
 
 
 def _close(a: str, b: str, percent: int) -> Column:
