@@ -3,11 +3,13 @@
 Every text gets two histograms: the classes of its characters (small and capital letters, digits,
 punctuation, symbols, ...) and the common words of several languages it uses. Each is compared
 with the average histogram of ordinary texts of each language by Jensen-Shannon distance; a text
-far from every language is rejected. Short texts give noisy histograms, so each comparison applies
-only from a minimum length on. A few counts (repeated lines and word windows, symbols) are
+far from every language is rejected. Short texts give noisy histograms, so the accepted distance
+follows from the spread of the distances of texts of similar length. The averages are taken twice,
+the second time without the texts far from the first ones. A few counts (repeated lines and word windows, symbols) are
 computed in the same pass and reject very short and very repetitive texts.
 
-Both passes read whole texts; the only thing gathered is one average histogram per language.
+Two passes read whole texts. The first writes the histograms, from which averages and spreads are
+taken; only these, of fixed size, are gathered.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from licita.llm.store import written
 from licita.llm.words import SEPARATOR, word_hashes
 from licita.session import python_workers_import_package
 
@@ -29,12 +32,19 @@ COMMON_WORDS = {
 }
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A histogram of n words lies about 1/sqrt(n) from its source by chance, so the accepted distance
-# is a constant plus a multiple of that; below the minimum lengths a comparison does not apply.
-MIN_WORDS_FOR_CLASSES = 50
-MIN_WORDS_FOR_COMMON = 200
-CLASS_DISTANCE = (0.10, 1.1)
-COMMON_DISTANCE = (0.21, 1.7)
+# Accepted are distances up to so many deviations above the median, on a log scale: for character
+# classes, which vary with the kind of text, and for common words.
+DEVIATIONS = (4.0, 3.0)
+# Distances close to 0 are far apart on that scale, so a deviation counts as this at most.
+WIDEST_DEVIATION = 0.5
+# A histogram of n words lies about 1/sqrt(n) from its source by chance; so many times that is
+# always accepted.
+CHANCE = (1.1, 1.7)
+# Texts of similar length have the same place on this scale, two steps to a doubling. A place with
+# fewer texts than ENOUGH_TEXTS borrows from its neighbours.
+LENGTHS = 64
+ENOUGH_TEXTS = 100
+DISTANCE_STEPS = 1000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, " \
@@ -105,9 +115,29 @@ def jensen_shannon(p: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def accepted_distance(rule: tuple[float, float], n_words: int) -> float:
-    constant, noise = rule
-    return constant + noise / max(n_words, 1) ** 0.5
+def length_place(n_words: int) -> int:
+    return min(int(2 * np.log2(max(n_words, 1))), LENGTHS - 1)
+
+
+def accepted_distances(seen: np.ndarray) -> np.ndarray:
+    """The accepted distance per kind of histogram and place of ``length_place``, for counts
+    ``seen[kind, place, distance]``.
+
+    The deviation is taken below the median, where poor texts do not widen it."""
+    middles = np.log((np.arange(DISTANCE_STEPS + 1) + 0.5) / DISTANCE_STEPS)
+    out = np.outer(CHANCE, 2.0 ** (-np.arange(LENGTHS) / 4))
+    for kind, deviations in enumerate(DEVIATIONS):
+        for place in range(LENGTHS):
+            for reach in range(LENGTHS):
+                near = seen[kind, max(place - reach, 0) : place + reach + 1].sum(axis=0)
+                if near.sum() >= ENOUGH_TEXTS:
+                    break
+            if near.sum():
+                share = np.cumsum(near) / near.sum()
+                low, median = middles[np.searchsorted(share, [0.16, 0.5])]
+                limit = np.exp(median + deviations * min(median - low, WIDEST_DEVIATION))
+                out[kind, place] = max(out[kind, place], limit)
+    return out
 
 
 def base_failed(counts: Sequence[int]) -> bool:
@@ -120,41 +150,104 @@ def _texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
-    """The average histograms of each language of ``COMMON_WORDS`` over all texts that are
-    neither too short nor repetitive: ``{language: (classes, common words)}``.
+class References:
+    """Average histograms per language and the accepted distances from the nearest."""
 
-    Tasks send one sum per language, so nothing grows with the number of texts.
-    """
-    languages = sorted(COMMON_WORDS)
-    size = CLASSES + len(_WORDS) + 1
+    def __init__(self, means: np.ndarray):
+        self.classes, self.common = means[:, :CLASSES], means[:, CLASSES:]
+        self.accepted = np.ones((len(DEVIATIONS), LENGTHS))
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {name: np.zeros(size + 1) for name in languages}
+    def distances(self, both: np.ndarray) -> tuple[float, float]:
+        return (
+            float(jensen_shannon(both[:CLASSES], self.classes).min()),
+            float(jensen_shannon(both[CLASSES:], self.common).min()),
+        )
+
+    def near(self, distances: Sequence[float], n_words: int) -> bool:
+        return bool((np.array(distances) <= self.accepted[:, length_place(n_words)]).all())
+
+
+def _ordinary_histograms(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """``lang, n_words, both`` (the two histograms in one) of the texts in a language of
+    ``COMMON_WORDS`` that are neither too short nor repetitive."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for content, name in zip(_texts(batch, "text"), batch.column("lang").to_pylist()):
-                if name not in total:
+                if name not in COMMON_WORDS:
                     continue
                 counts, _ = text_counts(content)
                 if not base_failed(counts):
                     both = histograms(content, word_hashes(content, fold_case=True))
-                    total[name] += np.concatenate([*both, [1.0]])
+                    rows.append((name, counts[0], np.concatenate(both).astype(np.float32)))
+            kinds = [pa.string(), pa.int64(), pa.list_(pa.float32())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                names=["lang", "n_words", "both"],
+            )
+
+    return docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).mapInArrow(
+        found, "lang string, n_words bigint, both array<float>"
+    )
+
+
+def _averages(found: DataFrame, known: References | None) -> References | None:
+    """The averages of the histograms near ``known`` (none: of all), if there are any."""
+    languages = sorted(COMMON_WORDS)
+    size = CLASSES + len(_WORDS) + 1
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {name: np.zeros(size + 1) for name in languages}
+        for batch in batches:
+            for name, n_words, both in zip(*[c.to_pylist() for c in batch.columns]):
+                both = np.array(both)
+                if known is None or known.near(known.distances(both), n_words):
+                    total[name] += np.append(both, 1.0)
         yield pa.RecordBatch.from_pydict(
             {"lang": list(total), "sums": [v.tolist() for v in total.values()]}
         )
 
-    parts = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).mapInArrow(
-        sums, "lang string, sums array<double>"
-    )
-    rows = parts.groupBy("lang").agg(
-        F.array(*[F.sum(F.col("sums")[i]) for i in range(size + 1)]).alias("sums")
+    rows = (
+        found.mapInArrow(sums, "lang string, sums array<double>")
+        .groupBy("lang")
+        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(size + 1)]).alias("sums"))
+        .collect()
     )
-    out = {}
+    totals = [np.array(row["sums"]) for row in sorted(rows, key=lambda r: r["lang"])]
+    means = [t[:-1] / t[-1] for t in totals if t[-1] > 0]
+    return References(np.array(means)) if means else None
+
+
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References | None:
+    """What ``docs`` says about ordinary texts; none if it has no such text."""
+    found = written(_ordinary_histograms(docs, text, lang), "histograms")
+    references = None
+    for _ in range(2):
+        references = _averages(found, references)
+        if references is None:
+            return None
+        references.accepted = accepted_distances(_distance_counts(found, references))
+    return references
+
+
+def _distance_counts(found: DataFrame, references: References) -> np.ndarray:
+    """How many histograms of each kind and length lie at each distance."""
+    shape = (len(DEVIATIONS), LENGTHS, DISTANCE_STEPS + 1)
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            for _, n_words, both in zip(*[c.to_pylist() for c in batch.columns]):
+                for kind, distance in enumerate(references.distances(np.array(both))):
+                    seen[kind, length_place(n_words), int(distance * DISTANCE_STEPS)] += 1
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen.ravel()[at])], names=["at", "n"])
+
+    out = np.zeros(shape, dtype=np.int64)
+    rows = found.mapInArrow(cells, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n"))
     for row in rows.collect():
-        sums_ = np.array(row["sums"])
-        if sums_[-1] > 0:
-            mean = sums_[:-1] / sums_[-1]
-            out[row["lang"]] = (mean[:CLASSES], mean[CLASSES:])
+        out.flat[row["at"]] = row["n"]
     return out
 
 
@@ -170,8 +263,6 @@ def judge_texts(
     """
     python_workers_import_package(docs.sparkSession)
     references = language_references(docs, text, lang)
-    class_refs = np.array([r[0] for r in references.values()])
-    common_refs = np.array([r[1] for r in references.values()])
     names = [part.split()[0] for part in VERDICTS.split(", ")]
     kept_columns = [c for c in (keep if keep is not None else docs.columns) if c not in names]
     source = docs.select(*[F.col(f"`{c}`") for c in kept_columns], F.col(text).alias("_judged"))
@@ -179,17 +270,12 @@ def judge_texts(
     def verdict(content: bytes) -> tuple:
         counts, _ = text_counts(content)
         failed = base_failed(counts)
-        class_distance = common_distance = None
-        if len(class_refs):
-            classes, common = histograms(content, word_hashes(content, fold_case=True))
-            if counts[0] >= MIN_WORDS_FOR_CLASSES:
-                class_distance = float(jensen_shannon(classes, class_refs).min())
-            if counts[0] >= MIN_WORDS_FOR_COMMON:
-                common_distance = float(jensen_shannon(common, common_refs).min())
-        far = (class_distance or 0) > accepted_distance(CLASS_DISTANCE, counts[0]) or (
-            common_distance or 0
-        ) > accepted_distance(COMMON_DISTANCE, counts[0])
-        return (*counts, failed, class_distance, common_distance, not failed and not far)
+        distances, near = (None, None), True
+        if references and counts[0] >= MIN_WORDS:
+            both = np.concatenate(histograms(content, word_hashes(content, fold_case=True)))
+            distances = references.distances(both)
+            near = references.near(distances, counts[0])
+        return (*counts, failed, *distances, not failed and near)
 
     types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
 
