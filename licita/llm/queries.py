@@ -3,10 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licita.llm import bpe, brown, neardup, packing, quality, secret_scan, sharding, toxicity, vectors
+from licita.llm import (
+    alignment,
+    bpe,
+    brown,
+    neardup,
+    packing,
+    phrases,
+    quality,
+    secret_scan,
+    sharding,
+    token_counts,
+    toxicity,
+    vectors,
+)
 from licita.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+TOKEN_LIMIT = 1024
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +113,28 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ratios = secret_scan.learn_log_ratios(secret_scan.labelled_strings(docs))
     return secret_scan.secret_digests(docs, ratios)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1024 tokens."""
+    counted = token_counts.count_tokens(
+        read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(BYTE_TOKENIZER)
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document: the groups between shared
+    cuts, and how common the linked pairs of tokens are in all documents."""
+    model = alignment.model_file(PIECE_TOKENIZER)
+    aligned = alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(BYTE_TOKENIZER), model
+    )
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "entries")
+    return alignment.link_agreement(digests, alignment.PieceTokens(model).size)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of two or three words per language."""
+    return phrases.top_phrases(read_table(spark, tables_dir, "documents"))

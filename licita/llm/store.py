@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from licita.session import job_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read from there.
 
     Later steps start from the written rows, so a lost executor costs only their rereading, and
     steps that need the same rows twice do not compute them twice.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
