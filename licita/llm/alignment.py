@@ -11,6 +11,7 @@ corpus tells how well the two tokens match.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,7 +29,7 @@ from licita.llm.token_counts import PreTokenSplitter
 from licita.session import python_workers_import_package
 
 CHARS_AT_ONCE = 600_000
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 # Ends looked up one by one on each side of the middle before an interval is searched as a whole.
 NEAR = 6
 SPACE_SIGN = "▁"
@@ -40,20 +41,54 @@ def model_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class ByteLevelTokens:
-    """Ids of a text by a byte-level vocabulary, and the bytes of each id.
+class PieceIds:
+    """Token ids of texts that a vocabulary encodes piece by piece, remembered for common pieces.
 
-    The ids of up to ``REMEMBERED`` pre-tokens are remembered between texts.
+    Subclasses say how a text splits into pieces, encode pieces, and list the ``bytes`` of each id.
     """
 
+    bytes: list[bytes]
+
+    def __init__(self):
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+
+    def split(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        new = pieces - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        new = list(new - again)
+        for piece, ids in zip(new, self.encode(new) if new else []):
+            same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
+            self.known[piece] = np.array(ids, dtype=np.int32).tobytes() if same else None
+
+    def ids(self, texts: list[str]) -> list[bytes | None]:
+        """Each text's ids as 32-bit integers, or None where their bytes aren't those of the text."""
+        split = [self.split(t) for t in texts]
+        self._learn(set(chain.from_iterable(split)))
+        found = [list(map(self.known.__getitem__, pieces)) for pieces in split]
+        return [None if None in parts else b"".join(parts) for parts in found]
+
+
+class ByteLevelTokens(PieceIds):
+    """A byte-level vocabulary. Special tokens found in a text count as ordinary text."""
+
     def __init__(self, config: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(config)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
         self.split = PreTokenSplitter(config).split_plain
-        self.known: dict[str, list[int]] = {}
         byte_of = {chr(BYTE_SIGNS.get(b, b)): b for b in range(256)}
         self.size = self.tokenizer.get_vocab_size()
         self.bytes = [b""] * self.size
@@ -61,29 +96,32 @@ class ByteLevelTokens:
             if all(c in byte_of for c in entry):
                 self.bytes[i] = bytes(byte_of[c] for c in entry)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        split = [self.split(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        self.known.update(zip(new, [e.ids for e in found]))
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
 
+class PieceTokens(PieceIds):
+    """A sentence-piece model that puts a space before each text. The texts given here have it.
 
-class PieceTokens:
-    """Ids of a text by a sentence-piece model, and the bytes of each id."""
+    Where no entry of the model goes on after a space, words are encoded one by one.
+    """
 
     def __init__(self, model: bytes):
+        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = self.model.get_piece_size()
+        entries = [self.model.id_to_piece(i) for i in range(self.size)]
         self.bytes = [
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_SIGN, " ").encode()
-            for i, p in enumerate(map(self.model.id_to_piece, range(self.size)))
+            for i, p in enumerate(entries)
         ]
+        self.space = self.model.piece_to_id(SPACE_SIGN)
+        by_word = not any(SPACE_SIGN in p.lstrip(SPACE_SIGN) for p in entries)
+        self.split = re.compile(" +[^ ]*").findall if by_word else lambda text: [text]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        found = self.model.encode([p[1:] for p in pieces], num_threads=1)
+        return [[self.space] if p == " " else ids for p, ids in zip(pieces, found)]
 
 
 def _cuts(a_end: np.ndarray, b_end: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
@@ -134,18 +172,11 @@ class Aligner:
         # Each id as text with the sign that follows it: next id, other side, next group or nothing.
         self.signs = [b"%d%s" % (i, s) for i in range(max(a.size, b.size)) for s in (b",", b"|", b";", b"")]
 
-    def _same(self, ids: list[int], side, text: bytes) -> bool:
-        return b"".join([side.bytes[i] for i in ids]) == text
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both sides' ids per text; none for texts that are empty or that a side doesn't keep."""
-        full = [t for t in texts if t]
-        spaced = [" " + t for t in full]
-        pairs = iter(
-            (a, b) if self._same(a, self.a, t.encode()) and self._same(b, self.b, t.encode()) else ([], [])
-            for t, a, b in zip(spaced, self.a.encode(spaced), self.b.encode(full))
-        )
-        return [next(pairs) if t else ([], []) for t in texts]
+        spaced = [" " + t if t else "" for t in texts]
+        pairs = zip(self.a.ids(spaced), self.b.ids(spaced))
+        return [(b"", b"") if a is None or b is None else (a, b) for a, b in pairs]
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text the numbers of a-tokens, b-tokens, groups and links (a row each), and its groups as
@@ -153,8 +184,10 @@ class Aligner:
 
         A pair is the a-id times the size of the b-vocabulary plus the b-id."""
         ids = self.encode(texts)
-        counts = np.array([[len(a), len(b)] for a, b in ids], dtype=np.int64).reshape(-1, 2).T
-        a, b = (np.array([i for pair in ids for i in pair[s]], dtype=np.int64) for s in (0, 1))
+        counts = np.array([[len(a), len(b)] for a, b in ids], dtype=np.int64).reshape(-1, 2).T // 4
+        a, b = (
+            np.frombuffer(b"".join(side), dtype=np.int32).astype(np.int64) for side in zip(*ids)
+        )
         a_end, b_end = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         last = np.cumsum(counts, axis=1)
         cuts = group_ends(a_end, b_end, last[0] - counts[0], last[0])

@@ -22,9 +22,9 @@ from licita.llm.store import written
 from licita.llm.transducer import CountTransducer, union
 from licita.session import python_workers_import_package
 
-WORDS_AT_ONCE = 1_500_000
+WORDS_AT_ONCE = 1_000_000
 # Text per range of sequences, and the share of texts from which the borders are taken.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 12 << 20
 BORDER_SAMPLE = 0.01
 BORDER_STEP = 100
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -48,27 +48,37 @@ def _windows(words: np.ndarray) -> np.ndarray:
     return rows[:, rows[0] > 0]
 
 
+class WordIds(dict):
+    """Numbers words as they come; 0 is a piece end and 1 the empty word between blanks."""
+
+    def __init__(self):
+        super().__init__({b"\n": 0, b"": 1})
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = len(self)
+        return found
+
+
 class ShardCounter:
     """Counts the windows of the texts it is given, for one language."""
 
     def __init__(self):
-        self.ids: dict[bytes, int] = {b"": 0, b"\n": 0}
+        self.ids = WordIds()
         self.found: list[np.ndarray] = []
         self.size = 0
 
     def add(self, text: str) -> None:
         words = text.encode().translate(FOLD).replace(b"\n", b" \n ").split(b" ")
-        ids = self.ids
-        found = np.array([ids.setdefault(w, len(ids)) for w in words if w] + [0], dtype=np.int64)
-        self.found.append(found)
-        self.size += len(found)
+        words.append(b"\n")
+        found = np.fromiter(map(self.ids.__getitem__, words), dtype=np.int32, count=len(words))
+        self.found.append(found[found != 1])
+        self.size += len(self.found[-1])
 
     def transducer(self) -> CountTransducer:
-        labels = [b"", *sorted(w for w, i in self.ids.items() if i)]
+        labels = sorted(self.ids.keys() - {b"\n"})
         place = np.zeros(len(self.ids), dtype=np.int64)
         place[[self.ids[w] for w in labels]] = np.arange(len(labels))
-        rows = _windows(place[np.concatenate(self.found)])
-        return CountTransducer.of(labels, rows, np.ones(rows.shape[1], dtype=np.int64))
+        return CountTransducer.of(labels, _windows(place[np.concatenate(self.found)]))
 
 
 def range_borders(docs: DataFrame) -> list[tuple[str, bytes, bytes]]:
@@ -115,8 +125,9 @@ def shard_transducers(docs: DataFrame, borders: list[tuple[str, bytes, bytes]])
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 shards[lang].add(text.as_py())
-                if shards[lang].size >= WORDS_AT_ONCE:
-                    for row in rows(lang, shards.pop(lang).transducer()):
+                if sum(shard.size for shard in shards.values()) >= WORDS_AT_ONCE:
+                    largest = max(shards, key=lambda k: shards[k].size)
+                    for row in rows(largest, shards.pop(largest).transducer()):
                         yield pa.RecordBatch.from_pylist([row], schema)
         for lang, shard in shards.items():
             for row in rows(lang, shard.transducer()):

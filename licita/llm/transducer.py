@@ -7,6 +7,7 @@ in order, so all that begin alike are neighbours, and how often a shorter sequen
 over that range.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,26 @@ import numpy as np
 PAIR = np.int64(32)
 
 
+def _keys(words: np.ndarray, labels: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """One number per row of three words, in the same order as the rows. With too many labels for
+    three to fit, the first two words count by their rank among all pairs, which are returned."""
+    bits = labels.bit_length()
+    if 3 * bits < 64:
+        return (words[0] << bits | words[1]) << bits | words[2], None
+    pairs, rank = np.unique(words[0] << PAIR | words[1], return_inverse=True)
+    return rank << PAIR | words[2], pairs
+
+
+def _words(keys: np.ndarray, labels: int, pairs: np.ndarray | None) -> np.ndarray:
+    """The rows of three words that ``_keys`` numbered."""
+    if pairs is None:
+        bits = labels.bit_length()
+        mask = (1 << bits) - 1
+        return np.stack([keys >> 2 * bits, keys >> bits & mask, keys & mask])
+    first = pairs[keys >> PAIR]
+    return np.stack([first >> PAIR, first & 0xFFFFFFFF, keys & 0xFFFFFFFF])
+
+
 @dataclass
 class CountTransducer:
     """``labels`` are the words in byte order, the empty word first. Arcs name words by their place.
@@ -32,29 +53,42 @@ class CountTransducer:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, labels: list[bytes], words: np.ndarray, counts: np.ndarray) -> "CountTransducer":
-        """From rows of three words (places in ``labels``) and a count each; equal rows are added up."""
-        pairs, which = np.unique(words[0] << PAIR | words[1], return_inverse=True)
-        order = np.argsort(which << PAIR | words[2])
-        which, last, counts = which[order], words[2][order], counts[order]
-        new = np.flatnonzero(np.diff(which << PAIR | last, prepend=-1))
-        which, last, counts = which[new], last[new], np.add.reduceat(counts, new) if len(new) else counts
-        sizes = np.bincount(which, minlength=len(pairs))
-        alone = sizes[which] == 1
+    def of(cls, labels: list[bytes], words: np.ndarray, counts: np.ndarray | None = None) -> "CountTransducer":
+        """From rows of three words (places in ``labels``) in any order, and a count each (1 when left
+        out); equal rows are added up."""
+        keys, pairs = _keys(words, len(labels))
+        if counts is None:
+            keys, counts = np.unique(keys, return_counts=True)
+        elif len(keys):
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            new = np.flatnonzero(np.diff(keys, prepend=-1))
+            keys, counts = keys[new], np.add.reduceat(counts[order], new)
+        return cls.of_sorted(labels, _words(keys, len(labels), pairs), counts)
+
+    @classmethod
+    def of_sorted(cls, labels: list[bytes], words: np.ndarray, counts: np.ndarray) -> "CountTransducer":
+        """From distinct rows of three words in order, and a count each."""
+        new = (np.diff(words[0], prepend=-1) != 0) | (np.diff(words[1], prepend=-1) != 0)
+        starts = np.flatnonzero(new)
+        sizes = np.diff(starts, append=len(new))
         # A state with one arc is known by that arc; the others follow in order.
-        arcs, shared = np.unique(np.stack([last[alone], counts[alone]]), axis=1, return_inverse=True)
-        state = np.empty(len(pairs), dtype=np.int64)
-        state[sizes == 1] = shared.reshape(-1)
-        state[sizes > 1] = arcs.shape[1] + np.arange(np.count_nonzero(sizes > 1))
-        widths = np.concatenate([[0], np.ones(arcs.shape[1], dtype=np.int64), sizes[sizes > 1]])
+        alone = (sizes == 1) & (counts[starts] < 1 << 31)
+        single = starts[alone]
+        arcs, shared = np.unique(words[2][single] << PAIR | counts[single], return_inverse=True)
+        state = np.empty(len(starts), dtype=np.int64)
+        state[alone] = shared
+        state[~alone] = len(arcs) + np.arange(np.count_nonzero(~alone))
+        own = np.repeat(~alone, sizes)
+        widths = np.concatenate([[0], np.ones(len(arcs), dtype=np.int64), sizes[~alone]])
         return cls(
             labels,
-            pairs >> PAIR,
-            pairs & 0xFFFFFFFF,
+            words[0][starts],
+            words[1][starts],
             state,
             np.cumsum(widths),
-            np.concatenate([arcs[0], last[~alone]]),
-            np.concatenate([arcs[1], counts[~alone]]),
+            np.concatenate([arcs >> PAIR, words[2][own]]),
+            np.concatenate([arcs & 0xFFFFFFFF, counts[own]]),
         )
 
     def rows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -83,21 +117,20 @@ class CountTransducer:
         )
         words, counts = piece.rows()
         used = np.unique(np.append(words, 0))
-        return self.of([self.labels[i] for i in used], np.searchsorted(used, words), counts)
+        place = np.zeros(len(self.labels), dtype=np.int64)
+        place[used] = np.arange(len(used))
+        return self.of_sorted([self.labels[i] for i in used], place[words], counts)
 
     def place(self, pair: tuple[bytes, bytes]) -> int:
         """The first of the pairs that doesn't come before ``pair``."""
-        labels = np.array(self.labels, dtype=object)
-        one, two = (int(np.searchsorted(labels, w)) for w in pair)
-        known = one < len(labels) and labels[one] == pair[0]
+        one, two = (bisect_left(self.labels, word) for word in pair)
+        known = one < len(self.labels) and self.labels[one] == pair[0]
         return int(np.searchsorted(self.first << PAIR | self.second, one << 32 | (two if known else 0)))
 
     def lookup(self, words: np.ndarray) -> np.ndarray:
         """The counts of given sequences (rows of three words); 0 for those it doesn't hold."""
         rows, counts = self.rows()
-        both = np.concatenate([rows, words], axis=1)
-        _, keys = np.unique(both[0] << PAIR | both[1], return_inverse=True)
-        keys = keys << PAIR | both[2]
+        keys, _ = _keys(np.concatenate([rows, words], axis=1), len(self.labels))
         held, asked = keys[: len(counts)], keys[len(counts) :]
         at = np.minimum(np.searchsorted(held, asked), max(len(held) - 1, 0))
         return np.where(held[at] == asked, counts[at], 0) if len(held) else np.zeros(len(asked), int)

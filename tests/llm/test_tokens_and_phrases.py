@@ -49,8 +49,9 @@ def test_rare_keys_add_up_like_common_ones(spark):
 
 
 def plain_alignment(a, b, text):
-    """Groups and links of one text, from all pairs of its tokens."""
-    ids = (a.encode([" " + text])[0], b.encode([text])[0]) if text else ([], [])
+    """Groups and links of one text as the libraries encode it whole, from all pairs of its tokens."""
+    whole = a.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    ids = (whole, b.model.encode(text)) if text else ([], [])
     spans = []
     for side, found in zip((a, b), ids):
         ends = [sum(len(side.bytes[j]) for j in found[: i + 1]) for i in range(len(found))]
