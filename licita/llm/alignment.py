@@ -12,6 +12,7 @@ corpus tells how well the two tokens match.
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,7 +30,7 @@ from licita.llm.token_counts import PreTokenSplitter
 from licita.session import python_workers_import_package
 
 CHARS_AT_ONCE = 600_000
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 # Ends looked up one by one on each side of the middle before an interval is searched as a whole.
 NEAR = 6
 SPACE_SIGN = "▁"
@@ -68,7 +69,7 @@ class PieceIds:
         new = list(new - again)
         for piece, ids in zip(new, self.encode(new) if new else []):
             same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
-            self.known[piece] = np.array(ids, dtype=np.int32).tobytes() if same else None
+            self.known[piece] = array("i", ids).tobytes() if same else None
 
     def ids(self, texts: list[str]) -> list[bytes | None]:
         """Each text's ids as 32-bit integers, or None where their bytes aren't those of the text."""
@@ -170,7 +171,10 @@ class Aligner:
         self.a, self.b = a, b
         self.sizes = [np.array([len(x) for x in side.bytes], dtype=np.int64) for side in (a, b)]
         # Each id as text with the sign that follows it: next id, other side, next group or nothing.
-        self.signs = [b"%d%s" % (i, s) for i in range(max(a.size, b.size)) for s in (b",", b"|", b";", b"")]
+        signs = [b"%d%s" % (i, s) for i in range(max(a.size, b.size)) for s in (b",", b"|", b";", b"")]
+        fixed = np.array(signs)
+        self.signs = fixed.view(np.uint8).reshape(len(signs), fixed.itemsize)
+        self.sign_sizes = np.array([len(s) for s in signs])
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both sides' ids per text; none for texts that are empty or that a side doesn't keep."""
@@ -194,9 +198,11 @@ class Aligner:
         b_cuts = np.searchsorted(b_end, a_end[cuts])
         groups = np.diff(np.searchsorted(cuts, last[0]), prepend=0)
 
-        ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
-        ends = ends[np.diff(ends, prepend=-1) > 0]
-        a_of, b_of = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        # Each byte at which a token ends closes a link: of the tokens that no earlier byte has ended.
+        a_ends, b_ends = np.zeros((2, int(a_end[-1]) + 1 if len(a) else 1), dtype=bool)
+        a_ends[a_end], b_ends[b_end] = True, True
+        ends = np.flatnonzero(a_ends | b_ends)
+        a_of, b_of = (np.cumsum(side)[ends] - side[ends] for side in (a_ends, b_ends))
         text_of = np.searchsorted(last[0], a_of, side="right")
         links = np.bincount(text_of, minlength=len(texts))
         span = self.a.size * self.b.size
@@ -217,10 +223,13 @@ class Aligner:
         sign_b[b_cuts[ends_text]] = 3
         b_before, a_before = np.concatenate([[0], b_cuts + 1]), np.concatenate([cuts + 1, [0]])
         places = np.empty(len(a) + len(b), dtype=np.int64)
-        places[np.arange(len(a)) + b_before[np.searchsorted(cuts, np.arange(len(a)))]] = a * 4 + sign_a
-        places[np.arange(len(b)) + a_before[np.searchsorted(b_cuts, np.arange(len(b)))]] = b * 4 + sign_b
-        signs = [self.signs[i] for i in places.tolist()]
-        return [b"".join(signs[x:y]).decode() for x, y in zip([0, *stops[:-1]], stops)]
+        a_group, b_group = (np.cumsum(sign > 0) - (sign > 0) for sign in (sign_a, sign_b))
+        places[np.arange(len(a)) + b_before[a_group]] = a * 4 + sign_a
+        places[np.arange(len(b)) + a_before[b_group]] = b * 4 + sign_b
+        signs = self.signs[places].reshape(-1)
+        text = signs[signs > 0].tobytes().decode("ascii")
+        ends = np.concatenate([[0], np.cumsum(self.sign_sizes[places])])[np.concatenate([[0], stops])]
+        return [text[x:y] for x, y in zip(ends, ends[1:])]
 
 
 def _parts(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
