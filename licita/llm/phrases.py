@@ -22,9 +22,9 @@ from licita.llm.store import written
 from licita.llm.transducer import CountTransducer, union
 from licita.session import python_workers_import_package
 
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 600_000
 # Text per range of sequences, and the share of texts from which the borders are taken.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 8 << 20
 BORDER_SAMPLE = 0.01
 BORDER_STEP = 100
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -34,7 +34,7 @@ FOLD = bytes(
     10 if b in PIECE_ENDS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 PART = (
-    "lang string, part int, labels array<binary>, first array<int>, second array<int>, "
+    "lang string, part int, labels binary, first array<int>, second array<int>, "
     "state array<int>, bounds array<int>, last array<int>, counts array<bigint>"
 )
 ARRAYS = ["first", "second", "state", "bounds", "last", "counts"]
@@ -117,7 +117,7 @@ def shard_transducers(docs: DataFrame, borders: list[tuple[str, bytes, bytes]])
         for (part, start), (_, stop) in zip(cuts, [*cuts[1:], (None, len(shard.first))]):
             if stop > start:
                 cut = shard.part(start, stop)
-                yield {"lang": lang, "part": part, "labels": cut.labels, **{a: getattr(cut, a) for a in ARRAYS}}
+                yield {"lang": lang, "part": part, "labels": b" ".join(cut.labels), **{a: getattr(cut, a) for a in ARRAYS}}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow_schema()
@@ -139,13 +139,13 @@ def shard_transducers(docs: DataFrame, borders: list[tuple[str, bytes, bytes]])
 def _arrow_schema() -> pa.Schema:
     kinds = [pa.list_(pa.int64() if a == "counts" else pa.int32()) for a in ARRAYS]
     return pa.schema(
-        [("lang", pa.string()), ("part", pa.int32()), ("labels", pa.list_(pa.binary())), *zip(ARRAYS, kinds)]
+        [("lang", pa.string()), ("part", pa.int32()), ("labels", pa.binary()), *zip(ARRAYS, kinds)]
     )
 
 
 def _transducer(table: pa.Table, row: int) -> CountTransducer:
     arrays = [table.column(a)[row].values.to_numpy().astype(np.int64) for a in ARRAYS]
-    return CountTransducer(table.column("labels")[row].as_py(), *arrays)
+    return CountTransducer(table.column("labels")[row].as_py().split(b" "), *arrays)
 
 
 def sequence_counts(docs: DataFrame, least: int, longest: int = 3) -> DataFrame:
