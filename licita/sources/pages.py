@@ -28,6 +28,21 @@ GEO_SCHEMA = StructType(
 )
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_record_array(body: str) -> Column:
+    """Whether a text is one complete JSON array of objects, with nothing but blanks around it.
+
+    Spark's readers stop at the end of the first value and take what comes before a cut, so the text
+    is also read inside another array, which shows both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    elements = F.from_json(body, "array<map<string,string>>", STRICT_JSON)
+    whole = alone & F.json_array_length(body).isNotNull() & F.forall(elements, lambda e: e.isNotNull())
+    return F.coalesce(whole, F.lit(False))
+
+
 def successful(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("estado_http") == 200)
 
