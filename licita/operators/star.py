@@ -112,11 +112,15 @@ def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
 
 
-def dimension_members(
-    latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
-) -> dict[str, DataFrame]:
-    """The distinct attribute tuples of each dimension, each with ``_first``, the smallest
-    (process, award) pair carrying it, from one pass over ``latest``.
+def available_dimensions(latest: DataFrame) -> list[Dimension]:
+    """The dimensions whose columns the input has. An archive without the supplier's tax id has no
+    supplier dimension, for example, while the supplier's location stays."""
+    return [d for d in ALL_DIMENSIONS if set(d.source_columns) <= set(latest.columns)]
+
+
+def dimension_members(latest: DataFrame, dims: Sequence[Dimension]) -> DataFrame:
+    """The distinct attribute tuples of every dimension in one table, with ``_set``, which tells the
+    dimensions apart, and ``_first``, the smallest (process, award) pair carrying the member.
 
     One aggregation over grouping sets (a set per dimension) scans the input once and shuffles
     once, where an aggregation per dimension would scan it once per dimension. Partial
@@ -124,48 +128,44 @@ def dimension_members(
     than any other. The grouping id tells the sets apart, so a null inside a set is a member of
     its own and not mistaken for a column the set leaves out.
     """
-    columns = list(dict.fromkeys(c for d in dims for c in d.source_columns))
+    columns = _columns(dims)
     for d in dims:
         missing = [c for c in d.source_columns if c not in latest.columns]
         if missing:
             raise ValueError(f"dimension {d.name} needs missing column(s): {', '.join(missing)}")
     first = F.min(F.struct(*[F.col(k) for k in AWARD_KEY])).alias("_first")
     sets = [d.source_columns for d in dims]
-    # Materialised once: sizing and numbering every dimension read this copy.
-    grouped = materialise(
-        latest.groupingSets(sets, *columns).agg(first, F.grouping_id().alias("_set"))
-    )
-    return {
-        d.name: grouped.where(F.col("_set") == _grouping_id(columns, d.source_columns)).select(
-            *d.source_columns, "_first"
-        )
-        for d in dims
-    }
+    return latest.groupingSets(sets, *columns).agg(first, F.grouping_id().alias("_set"))
 
 
-def number_members(members: DataFrame, dim: Dimension) -> DataFrame:
-    """Give a dimension's members their ids: tuples in order of the first award carrying them,
-    observed (non-null) days in date order with their calendar parts."""
-    if dim.name == TIME.name:
-        days = members.select(F.col("dia_publicacion").alias("fecha")).where(
-            F.col("fecha").isNotNull()
-        )
-        numbered = number_rows(days, [F.col("fecha").asc()], TIME.id_col)
-        parts = calendar_parts("fecha")
-        return numbered.select(TIME.id_col, "fecha", *[v.alias(k) for k, v in parts.items()])
-    order = [F.col(f"_first.{k}").asc() for k in AWARD_KEY]
-    numbered = number_rows(members, order, dim.id_col)
-    return numbered.select(
-        dim.id_col, *[F.col(src).alias(dst) for src, dst in dim.attributes.items()]
-    )
+def _columns(dims: Sequence[Dimension]) -> list[str]:
+    return list(dict.fromkeys(c for d in dims for c in d.source_columns))
 
 
 def build_dimensions(
     latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
 ) -> dict[str, DataFrame]:
-    """Every dimension in ``dims`` over ``latest`` (one row per (process, award) pair), by name."""
-    members = dimension_members(latest, dims)
-    return {d.name: number_members(members[d.name], d) for d in dims}
+    """Every dimension in ``dims`` over ``latest`` (one row per (process, award) pair), by name.
+
+    All members are numbered together: tuples in order of the first award carrying them, observed
+    (non-null) days in date order with their calendar parts.
+    """
+    columns = _columns(dims)
+    sets = {d.name: _grouping_id(columns, d.source_columns) for d in dims}
+    members, order = dimension_members(latest, dims), []
+    if TIME.name in sets:
+        days = F.col("_set") == sets[TIME.name]
+        members = members.where(~days | F.col("dia_publicacion").isNotNull())
+        order = [F.when(days, F.col("dia_publicacion")).asc()]
+    order += [F.col(f"_first.{k}").asc() for k in AWARD_KEY]
+    numbered = materialise(number_rows(members, order, "_id", ["_set"]))
+    return {d.name: _members_of(numbered.where(F.col("_set") == sets[d.name]), d) for d in dims}
+
+
+def _members_of(numbered: DataFrame, dim: Dimension) -> DataFrame:
+    attributes = [F.col(src).alias(dst) for src, dst in dim.attributes.items()]
+    rows = numbered.select(F.col("_id").alias(dim.id_col), *attributes)
+    return rows.select("*", *[v.alias(k) for k, v in calendar_parts("fecha").items()]) if dim is TIME else rows
 
 
 def build_dimension(latest: DataFrame, dim: Dimension) -> DataFrame:
@@ -191,13 +191,13 @@ def attach_key(rows: DataFrame, side: DataFrame, dim: Dimension) -> DataFrame:
 
 def typed_measures(rows: DataFrame) -> DataFrame:
     """Money as ``decimal(24,2)`` and counters as ``bigint``; text that fails becomes null."""
-    casts = {c: money(c) for c in MONEY_FIELDS}
-    casts.update({c: whole_number(c) for c in COUNTER_FIELDS})
-    return rows.withColumns(casts)
+    casts = {c: money(c) for c in MONEY_FIELDS} | {c: whole_number(c) for c in COUNTER_FIELDS}
+    return rows.withColumns({c: cast for c, cast in casts.items() if c in rows.columns})
 
 
 def fact_table(latest: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """One fact row per latest award version with typed measures and the eight member ids.
+    """One fact row per latest award version with typed measures and the member id of each of
+    ``dimensions``; columns that the input lacks are left out.
 
     Dimensions proven small are broadcast and joined map-side. When one dimension is too large,
     the fact rows go through one shuffle join with it. When several are, each member id is
@@ -205,9 +205,10 @@ def fact_table(latest: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
     and the ids are joined back on the award key, unique and non-null per row of ``latest``: the wide fact rows are then
     shuffled once, on the award key, instead of once per large dimension.
     """
-    sides = {d.name: member_side(dimensions[d.name], d) for d in ALL_DIMENSIONS}
-    small = [d for d in ALL_DIMENSIONS if fits_broadcast(sides[d.name])]
-    large = [d for d in ALL_DIMENSIONS if d not in small]
+    dims = [d for d in ALL_DIMENSIONS if d.name in dimensions]
+    sides = {d.name: member_side(dimensions[d.name], d) for d in dims}
+    small = [d for d in dims if fits_broadcast(sides[d.name])]
+    large = [d for d in dims if d not in small]
     rows = latest
     for dim in small:
         rows = attach_key(rows, F.broadcast(sides[dim.name]), dim)
@@ -218,7 +219,7 @@ def fact_table(latest: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
             narrow = latest.select(*AWARD_KEY, *dim.source_columns)
             ids = attach_key(narrow, sides[dim.name], dim).select(*AWARD_KEY, dim.id_col)
             rows = rows.join(ids, AWARD_KEY, "left")
-    return typed_measures(rows).select(*FACT_COLUMNS)
+    return typed_measures(rows).select(*[c for c in FACT_COLUMNS if c in rows.columns])
 
 
 def integrity_report(

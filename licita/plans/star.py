@@ -18,14 +18,16 @@ from licita.operators.star import (
     SUPPLIER,
     SUPPLIER_LOCATION,
     TIME,
+    available_dimensions,
     build_dimension,
     build_dimensions,
     fact_table,
     integrity_report,
 )
 from licita.plans.common import archive, latest_awards
-from licita.schema import AWARD_KEY, PROCESS_KEY, STAR_CUTOFF
+from licita.schema import AWARD_KEY, LOAD_FIELDS, PROCESS_KEY, STAR_CUTOFF
 from licita.session import job_dir
+from licita.sources.files import read_mixed_files
 
 
 class StarCheckError(RuntimeError):
@@ -33,11 +35,11 @@ class StarCheckError(RuntimeError):
 
 
 def build_star(latest: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the star's input, its eight dimensions and the fact under ``out_dir``, in that order,
-    and check the fact. All nine tables are rebuilt together, since member ids are reassigned
-    on each build.
+    """Write the star's input, its dimensions and the fact under ``out_dir``, in that order, and check
+    the fact. All tables are rebuilt together, since member ids are reassigned on each build.
+    Dimensions and measures whose columns the input lacks are left out.
 
-    The input is written first: it feeds all nine outputs, and reading it back cuts the lineage
+    The input is written first: it feeds all outputs, and reading it back cuts the lineage
     so a lost executor recomputes from the written table, not from the raw archive.
     """
     spark = latest.sparkSession
@@ -45,7 +47,7 @@ def build_star(latest: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     latest.write.mode("overwrite").parquet(entrada)
     base = spark.read.parquet(entrada)
     dims: dict[str, DataFrame] = {}
-    for name, members in build_dimensions(base).items():
+    for name, members in build_dimensions(base, available_dimensions(base)).items():
         path = os.path.join(out_dir, f"D_{name}")
         members.write.mode("overwrite").parquet(path)
         dims[name] = spark.read.parquet(path)
@@ -68,7 +70,7 @@ def build_star(latest: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 def star_checks(fact: DataFrame) -> DataFrame:
     """Named checks of the fact: no null foreign key, and rows sharing a key at each grain
     (zero required at award grain; at process grain it is reported)."""
-    ids = [d.id_col for d in ALL_DIMENSIONS]
+    ids = [d.id_col for d in ALL_DIMENSIONS if d.id_col in fact.columns]
     any_null = F.lit(False)
     for c in ids:
         any_null = any_null | F.col(c).isNull()
@@ -150,6 +152,15 @@ def star_schema_build(
     return build_star(latest_awards(archive(spark, tables_dir), cutoff), out)["fact"]
 
 
+def star_from_folder(
+    spark: SparkSession, folder: str, cutoff: str = STAR_CUTOFF, out_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The star over a folder of archive files that may differ in columns and types, such as older
+    downloads without some fields; returns its tables as written."""
+    rows = read_mixed_files(spark, folder, keep_types=tuple(LOAD_FIELDS))
+    return build_star(latest_awards(rows, cutoff), out_dir or job_dir(spark, "estrella"))
+
+
 def fact_process(
     spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
