@@ -9,14 +9,16 @@ row id, and drop rows with a null key part.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licita.functions.numbers import money
 from licita.operators.audit import (
     differing_columns,
     duplicate_keys,
     removal_flags,
     rows_with_repeated_key,
 )
+from licita.operators.history import with_changes
 from licita.operators.joins import null_safe_on
-from licita.operators.latest import latest_per_key, newest_first, with_version
+from licita.operators.latest import latest_per_key, newest_first, non_null_keys, with_version
 from licita.operators.numbering import number_rows
 from licita.plans.common import archive, latest_awards, recent_versions
 from licita.plans.star import repeated_rows
@@ -251,3 +253,11 @@ __all__ = [
     "removed_rows_by_grain",
     "versions_of_process",
 ]
+
+
+def award_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived version of every award: its place, the fields it changed and how far the awarded
+    value moved from the version before."""
+    rows = non_null_keys(with_version(archive(spark, tables_dir)), AWARD_KEY)
+    fields = [f for f in SOURCE_FIELDS if f not in AWARD_KEY]
+    return with_changes(rows, AWARD_KEY, fields, money("valor_total_adjudicacion"))

@@ -1,6 +1,13 @@
 """DuckDB statements of the dedup and audit jobs (see ``licita.plans.oracle``)."""
 
-from licita.plans.oracle import LAST, LATEST_AWARDS_CTE, LATEST_PROCESSES_CTE, PUB, RECENT_CTE
+from licita.plans.oracle import (
+    LAST,
+    LATEST_AWARDS_CTE,
+    LATEST_PROCESSES_CTE,
+    PUB,
+    RECENT_CTE,
+    money_sql,
+)
 from licita.schema import AWARD_KEY, PROCESS_KEY, SOURCE_FIELDS
 
 LATEST_PER_PROCESS_SQL = f"WITH {LATEST_PROCESSES_CTE} SELECT * EXCLUDE (publicado) FROM l"
@@ -109,3 +116,18 @@ SELECT grano, medida, CAST(valor AS BIGINT) AS valor FROM (
   UNION ALL SELECT 'ambas', 'solo_proceso', sp FROM c
   UNION ALL SELECT 'ambas', 'solo_adjudicacion', sa FROM c
   UNION ALL SELECT 'ambas', 'ambas', am FROM c)"""
+
+_COMPARED = sorted(f for f in SOURCE_FIELDS if f not in AWARD_KEY)
+_CHANGED = ", ".join(
+    f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in _COMPARED
+)
+
+AWARD_VERSION_HISTORY_SQL = f"""WITH v AS (
+  SELECT *, coalesce({LAST}, {PUB}) AS version, {money_sql('valor_total_adjudicacion')} AS valor
+  FROM publicaciones WHERE id_del_proceso IS NOT NULL AND id_adjudicacion IS NOT NULL
+)
+SELECT registro_id, id_del_proceso, id_adjudicacion, CAST(row_number() OVER w AS INTEGER) AS orden, version,
+  CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS cambios,
+  valor - lag(valor) OVER w AS cambio_valor
+FROM v
+WINDOW w AS (PARTITION BY id_del_proceso, id_adjudicacion ORDER BY version NULLS FIRST, registro_id)"""
