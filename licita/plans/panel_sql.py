@@ -21,7 +21,7 @@ dep AS (
   FROM territorios GROUP BY 1
 ),
 enc AS (
-  SELECT lpad(codigo_departamento, greatest(2, length(codigo_departamento)), '0') AS codigo_departamento, anio,
+  SELECT lpad(codigo_departamento, CAST(greatest(2, length(codigo_departamento)) AS INTEGER), '0') AS codigo_departamento, anio,
     sum(factor_expansion * pobre) / sum(factor_expansion) AS tasa_pobreza,
     sum(factor_expansion * ingreso_total) / sum(factor_expansion) FILTER (ingreso_total IS NOT NULL) AS ingreso_medio
   FROM encuesta_hogares GROUP BY 1, 2
