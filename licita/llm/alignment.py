@@ -63,10 +63,9 @@ class PieceIds:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        new = pieces - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((p, self.older[p]) for p in again)
-        new = list(new - again)
+        missing = [p for p in pieces if p not in self.known]
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        new = [p for p in missing if p not in self.older]
         for piece, ids in zip(new, self.encode(new) if new else []):
             same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
             self.known[piece] = array("i", ids).tobytes() if same else None
