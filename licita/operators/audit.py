@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from licita.functions.nested import comparable
 from licita.operators.joins import null_safe_on
 from licita.operators.latest import latest_per_key, newest_first
 
@@ -43,14 +44,15 @@ def differing_columns(
     or more distinct non-null values among its rows (null against a value is no difference).
 
     A field differs exactly when its minimum and maximum differ, which avoids one distinct
-    aggregation per field.
+    aggregation per field. Nested fields are compared by their contents, whatever the order of keys.
     """
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     aggs = [F.count(F.lit(1)).alias(count_as)]
     for c in fields:
-        aggs.append((F.min(c) != F.max(c)).alias(f"_d_{c}"))
+        value = comparable(F.col(c), df.schema[c].dataType)
+        aggs.append((F.min(value) != F.max(value)).alias(f"_d_{c}"))
     grouped = df.where(cond).groupBy(*keys).agg(*aggs).where(F.col(count_as) > 1)
     names = F.array(
         *[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in sorted(fields)]

@@ -43,6 +43,11 @@ def page_edge_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.edge_repeats(pages.best_responses(_pages(spark, tables_dir)))
 
 
+def nested_field_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields, nested ones included, in which records delivered for the same award differ."""
+    return pages.field_differences(pages.best_complete_responses(_pages(spark, tables_dir)))
+
+
 def latest_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field names (``campo``) declared by the latest metadata snapshot."""
     snap = catalog.latest_snapshot(read_table(spark, tables_dir, METADATA))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from licita.schema import GEO_FIELD, SOURCE_FIELDS
+from licita.functions.nested import variant_text
+from licita.operators.joins import small_side
+from licita.schema import AWARD_KEY, GEO_FIELD, SOURCE_FIELDS
 
 REQUEST = ["periodo", "desplazamiento"]
 
@@ -47,15 +49,27 @@ def successful(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("estado_http") == 200)
 
 
+def _best_of(pages: DataFrame, counts: Column) -> DataFrame:
+    """The pages for which ``counts`` holds and no other such page of the request has a higher attempt
+    (or the same and a smaller id).
+
+    Pages are ranked by ids and attempts alone. The few that were superseded are then left out by id, so
+    bodies stay where they are read.
+    """
+    w = Window.partitionBy(*REQUEST).orderBy(F.col("intento").desc(), F.col("pagina_id").asc())
+    ranked = pages.where(counts).select(*REQUEST, "intento", "pagina_id")
+    superseded = ranked.withColumn("_rank", F.row_number().over(w)).where("_rank > 1").select("pagina_id")
+    return pages.where(counts).join(small_side(superseded), "pagina_id", "left_anti").select(pages.columns)
+
+
 def best_responses(pages: DataFrame) -> DataFrame:
     """Per request, the status-200 response with the highest attempt, ties to smallest page id."""
-    w = Window.partitionBy(*REQUEST).orderBy(F.col("intento").desc(), F.col("pagina_id").asc())
-    return (
-        successful(pages)
-        .withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .drop("_rank")
-    )
+    return _best_of(pages, F.col("estado_http") == 200)
+
+
+def best_complete_responses(pages: DataFrame) -> DataFrame:
+    """Like ``best_responses`` among those whose body is one complete array of records."""
+    return _best_of(pages, (F.col("estado_http") == 200) & is_record_array("cuerpo"))
 
 
 def compact_geo(raw: Column) -> Column:
@@ -161,3 +175,28 @@ def edge_repeats(responses: DataFrame) -> DataFrame:
         .where(F.col("veces") > 1)
         .drop("_rec")
     )
+
+
+def field_differences(responses: DataFrame) -> DataFrame:
+    """One row per award (both ids present) delivered in two or more records: their number and the
+    sorted names of the fields, nested ones included, with two or more different values among them.
+
+    Every delivered key counts, declared or not. A missing or null field is no difference; nested values
+    are compared by content.
+    """
+    record = F.explode(F.from_json("cuerpo", "array<map<string,variant>>")).alias("r")
+    keys = [F.variant_get(F.col("r")[k], "$", "string").alias(k) for k in AWARD_KEY]
+    records = responses.select(record).select(*keys, "r").where(" and ".join(f"{k} is not null" for k in AWARD_KEY))
+    # The empty name stands for the record itself, to count it once.
+    others = F.map_filter("r", lambda k, _: ~k.isin(*AWARD_KEY, ""))
+    fields = F.map_concat(others, F.create_map(F.lit(""), F.lit(None).cast("variant")))
+    values = records.select(*AWARD_KEY, F.explode(fields).alias("campo", "v")).select(
+        *AWARD_KEY, "campo", F.when(~F.is_variant_null("v"), variant_text(F.col("v"))).alias("v")
+    )
+    by_field = values.groupBy(*AWARD_KEY, "campo").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("v") != F.max("v")).alias("difiere")
+    )
+    return by_field.groupBy(*AWARD_KEY).agg(
+        F.max(F.when(F.col("campo") == "", F.col("n"))).alias("registros"),
+        F.array_sort(F.collect_list(F.when(F.col("difiere"), F.col("campo")))).alias("campos"),
+    ).where("registros > 1")
