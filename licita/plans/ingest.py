@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita.functions.timeparse import time_text, utc_time
+from licita.operators.upsert import read_if_present
 from licita.plans.common import FETCHED, METADATA, PAGES, archive
 from licita.schema import GEO_FIELD, PUBLISHED, SOURCE_FIELDS
 from licita.session import job_dir, use_utc
@@ -131,20 +132,30 @@ def _backfill(
     )
     if transform is not None:
         recs = transform(recs)
-    archive_path = os.path.join(out_dir, "archivo")
+    archive_path, report_path = os.path.join(out_dir, "archivo"), os.path.join(out_dir, "reporte")
     columns = ["periodo", "anio", part_col, "desplazamiento", "posicion"]
+    pages.ingest_report(raw).write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    stored = read_if_present(spark, archive_path)
+    kept = report.where("estado = 'fallido'").select("periodo")
+    if stored is None:
+        kept = kept.limit(0)
+    else:
+        kept = kept.join(stored.select("periodo").distinct(), "periodo", "left_semi")
+    # One name per period.
+    names = [r.periodo for r in kept.collect()]
     write_partitions(
-        recs.select(*columns, *SOURCE_FIELDS, GEO_FIELD), archive_path, ["anio", part_col]
+        recs.where(~F.col("periodo").isin(names)).select(*columns, *SOURCE_FIELDS, GEO_FIELD),
+        archive_path,
+        ["anio", part_col],
     )
-    report = pages.ingest_report(raw)
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "reporte"))
+    saved = report.where((F.col("registros") > 0) & ~F.col("periodo").isin(names))
     written = spark.read.parquet(archive_path)
-    stored = spark.read.parquet(os.path.join(out_dir, "reporte"))
-    expected = stored.agg(F.coalesce(F.sum("registros"), F.lit(0)).alias("n")).first().n
-    periods = [r.periodo for r in stored.select("periodo").distinct().collect()]
-    loaded = written.where(F.col("periodo").isin(periods)).count()
-    if loaded != expected:
-        raise BackfillCheckError(f"archived {loaded} rows but the pages hold {expected} records")
+    loaded = written.groupBy("periodo").agg(F.count(F.lit(1)).alias("filas"))
+    wrong = saved.join(loaded, "periodo", "left").where("filas is null or filas <> registros").collect()
+    if wrong:
+        periods = ", ".join(f"{r.periodo}: {r.filas} rows, {r.registros} records" for r in wrong)
+        raise BackfillCheckError(f"archived rows differ from the pages' records ({periods})")
     return written.select(*columns, *SOURCE_FIELDS, GEO_FIELD)
 
 
@@ -152,7 +163,8 @@ def quarterly_backfill(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Archive every record of the quarterly downloads, partitioned by year and quarter, with
-    a per-period ingest report; rerunning replaces the same partitions."""
+    a per-period ingest report. Run again, it replaces the periods that have records; one that fails or
+    comes back empty this time is reported, and what is stored of it stays."""
     out = out_dir or job_dir(spark, "trimestral")
     return _backfill(spark, tables_dir, QUARTER_LABEL, "trimestre", out)
 
