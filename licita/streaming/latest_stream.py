@@ -1,64 +1,21 @@
-"""Latest version per award over streaming fetched rows, with keyed state.
+"""Latest version per award, kept while refresh rows stream in.
 
-The state of each (process, award) key is its best (version, load id) so far, a null version
-counting as the oldest. A micro-batch emits a key only when its best changes; a sink merges the
-emitted rows into a bucketed table, and the merge keeps the better row, so a replayed batch
-changes nothing.
+The state of each (process, award) key is its best (version, load id) so far, a null version counting as
+the oldest. Every micro-batch emits the keys that it touched, and a sink merges them into a bucketed
+table. The merge keeps the better row, so a replayed batch changes nothing.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from licita.functions.timeparse import version_time
 from licita.operators.latest import newest_first, non_null_keys
 from licita.operators.upsert import upsert
 from licita.schema import AWARD_KEY, LAST_PUBLISHED, PUBLISHED
-from licita.session import python_workers_import_package
 from licita.streaming.landing import file_stream
 
-# Versions travel through the state as text of fixed width, whose order is time order.
-VERSION_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-BEST_SCHEMA = "id_del_proceso string, id_adjudicacion string, registro_id long, version_texto string"
-STATE_SCHEMA = "version_texto string, registro_id long"
-
-
-def _rank(version, registro_id) -> tuple:
-    present = version is not None and not (isinstance(version, float) and pd.isna(version))
-    return (present, version if present else "", int(registro_id))
-
-
-def keep_best(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update a key's best version and emit it when it changes."""
-    best = None
-    if state.exists:
-        v, rid = state.get
-        best = (v, rid)
-    changed = False
-    for pdf in batches:
-        for v, rid in zip(pdf["version_texto"], pdf["registro_id"]):
-            v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-            if best is None or _rank(v, rid) > _rank(*best):
-                best = (v, int(rid))
-                changed = True
-    if changed:
-        state.update(best)
-        yield pd.DataFrame(
-            {
-                "id_del_proceso": [key[0]],
-                "id_adjudicacion": [key[1]],
-                "registro_id": [best[1]],
-                "version_texto": [best[0]],
-            }
-        )
-
 
 def start_latest_stream(
     spark: SparkSession,
@@ -72,28 +29,13 @@ def start_latest_stream(
 ) -> StreamingQuery:
     """Start keeping the latest version per award of rows landing in ``landing`` in the
     bucketed table at ``table`` (created by the first batch)."""
-    python_workers_import_package(spark)
-    rows = (
-        file_stream(spark, schema, landing, files_per_batch)
-    )
-    versions = non_null_keys(rows, AWARD_KEY).select(
-        *AWARD_KEY,
-        "registro_id",
-        F.date_format(version_time(LAST_PUBLISHED, PUBLISHED), VERSION_TEXT).alias(
-            "version_texto"
-        ),
-    )
-    best = versions.groupBy(*AWARD_KEY).applyInPandasWithState(
-        keep_best, BEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    rows = non_null_keys(file_stream(spark, schema, landing, files_per_batch), AWARD_KEY)
+    version = version_time(LAST_PUBLISHED, PUBLISHED).alias("version")
+    best = rows.groupBy(*AWARD_KEY).agg(F.max(F.struct(version, "registro_id")).alias("mejor"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select(
-            *AWARD_KEY,
-            "registro_id",
-            F.col("version_texto").cast("timestamp_ntz").alias("version"),
-        )
-        upsert(spark, table, typed, AWARD_KEY, newest_first("version", "registro_id"), buckets)
+        found = batch.select(*AWARD_KEY, "mejor.registro_id", "mejor.version")
+        upsert(spark, table, found, AWARD_KEY, newest_first("version", "registro_id"), buckets)
 
     writer = best.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.outputMode("update")

@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from licita.sources.pages import RECORD_ARRAY
+from licita.schema import GEO_FIELD, SOURCE_FIELDS
 from licita.session import python_workers_import_package
+from licita.sources.pages import RECORD_ARRAY, compact_geo
 from licita.streaming.landing import file_stream
 
 TAKEN_SCHEMA = "periodo string, desplazamiento long, pagina_id long, cuerpo string"
 STATE_SCHEMA = "tomada boolean"
-RECORD_COLUMNS = ["id_del_proceso", "id_adjudicacion", "fecha_de_publicacion_del"]
 
 
 def first_success(
@@ -66,8 +66,8 @@ def start_page_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start expanding responses landing in ``landing`` into records under ``sink``,
-    partitioned by period."""
+    """Start expanding responses landing in ``landing`` into whole records in the archive at ``sink``,
+    partitioned by year and period."""
     python_workers_import_package(spark)
     responses = (
         file_stream(spark, schema, landing, files_per_batch)
@@ -87,13 +87,15 @@ def start_page_stream(
         "desplazamiento",
         F.col("posicion").cast("int").alias("posicion"),
         "pagina_id",
-        *[F.col("r")[c].alias(c) for c in RECORD_COLUMNS],
+        *[F.col("r")[c].alias(c) for c in SOURCE_FIELDS],
+        compact_geo(F.col("r")[GEO_FIELD]).alias(GEO_FIELD),
+        F.regexp_extract("periodo", r"^\d{4}", 0).cast("int").alias("anio"),
     )
     writer = (
         records.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("periodo")
+        .partitionBy("anio", "periodo")
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
