@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita.functions.timeparse import time_text
+from licita.operators.joins import small_side
 from licita.plans.common import archive
 from licita.plans.profile import typed
 from licita.schema import PUBLISHED
@@ -49,11 +50,12 @@ class RoundTripError(RuntimeError):
 
 def earliest_rows(df: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows by parsed publication time (nulls last), then load id, with the
-    parsed time as ``fecha_publicacion``. ``n`` bounds the batch, so a top-n is used."""
+    parsed time as ``fecha_publicacion``. ``n`` bounds the batch, so a top-n chooses its load ids; whole
+    rows are then fetched by id."""
     with_t = df.withColumn("fecha_publicacion", time_text(PUBLISHED))
-    return with_t.orderBy(
-        F.col("fecha_publicacion").asc_nulls_last(), F.col("registro_id").asc()
-    ).limit(n)
+    order = [F.col("fecha_publicacion").asc_nulls_last(), F.col("registro_id").asc()]
+    first = with_t.select("fecha_publicacion", "registro_id").orderBy(*order).limit(n)
+    return with_t.join(small_side(first.select("registro_id")), "registro_id", "left_semi")
 
 
 def roundtrip(batch: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from licita.operators.audit import (
     rows_with_repeated_key,
 )
 from licita.operators.history import with_changes
-from licita.operators.joins import null_safe_on
+from licita.operators.joins import null_safe_on, small_side
 from licita.operators.latest import latest_per_key, newest_first, non_null_keys, with_version
 from licita.operators.numbering import number_rows
 from licita.plans.common import archive, latest_awards, recent_versions
@@ -83,21 +83,45 @@ def _flagged(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
     return removal_flags(_recent(spark, tables_dir, cutoff), GRAINS)
 
 
-def _removal_counts(flagged: DataFrame) -> DataFrame:
-    kp, ka = F.col("kept_proceso"), F.col("kept_adjudicacion")
-    return flagged.agg(
-        F.count(F.lit(1)).alias("antes"),
-        F.count_if(kp).alias("despues_proceso"),
-        F.count_if(ka).alias("despues_adjudicacion"),
-        F.count_if(~kp & ka).alias("solo_proceso"),
-        F.count_if(kp & ~ka).alias("solo_adjudicacion"),
-        F.count_if(~kp & ~ka).alias("ambas"),
+def _grain_figures(recent: DataFrame) -> DataFrame:
+    """One row with what both dedups keep and remove, from one pass over the rows.
+
+    Per pair, then per process, only counts and the newest version are kept. The newest row of a process
+    is also the newest of its pair, so both dedups keep it unless it has no award id.
+    """
+    newest = F.max(F.struct("version", "registro_id")).alias("newest")
+    pairs = recent.groupBy(*AWARD_KEY).agg(F.count(F.lit(1)).alias("n"), newest)
+    awarded = F.col("id_adjudicacion").isNotNull()
+    processes = pairs.groupBy(*PROCESS_KEY).agg(
+        F.sum("n").alias("n"),
+        F.count_if(F.col("n") > 1).alias("repeated_pairs"),
+        F.count_if(awarded).alias("pairs"),
+        F.max(F.struct("newest", awarded.alias("awarded")))["awarded"].alias("newest_awarded"),
+    )
+    known = F.col("id_del_proceso").isNotNull()
+    figures = processes.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("antes"),
+        F.count_if(known).alias("despues_proceso"),
+        F.coalesce(F.sum(F.when(known, F.col("pairs"))), F.lit(0)).alias("despues_adjudicacion"),
+        F.count_if(known & F.col("newest_awarded")).alias("kept_by_both"),
+        F.count_if(F.col("n") > 1).alias("claves_proceso"),
+        F.coalesce(F.sum("repeated_pairs"), F.lit(0)).alias("claves_adjudicacion"),
+        F.coalesce(F.sum(F.when(known & (F.col("pairs") > 1), F.col("pairs"))), F.lit(0)).alias("hecho_proceso"),
+        F.lit(0).cast("bigint").alias("hecho_adjudicacion"),
+    )
+    both = F.col("kept_by_both")
+    return figures.withColumns(
+        {
+            "solo_proceso": F.col("despues_adjudicacion") - both,
+            "solo_adjudicacion": F.col("despues_proceso") - both,
+            "ambas": F.col("antes") - F.col("despues_proceso") - F.col("despues_adjudicacion") + both,
+        }
     )
 
 
 def dedup_summary(spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF):
     """Rows before, after and removed by the dedup at process and at award grain."""
-    counts = _removal_counts(_flagged(spark, tables_dir, cutoff))
+    counts = _grain_figures(_recent(spark, tables_dir, cutoff))
     rows = F.inline(
         F.array(
             *[
@@ -115,7 +139,7 @@ def dedup_summary(spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOF
 
 def compare_dedup_grains(spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF):
     """Rows removed by the process dedup only, by the award dedup only, and by both."""
-    c = _removal_counts(_flagged(spark, tables_dir, cutoff))
+    c = _grain_figures(_recent(spark, tables_dir, cutoff))
     return c.select(
         (F.col("antes") - F.col("despues_proceso")).alias("eliminadas_a"),
         (F.col("antes") - F.col("despues_adjudicacion")).alias("eliminadas_b"),
@@ -188,56 +212,43 @@ def versions_of_process(
     rows = df.join(F.broadcast(wanted), df["id_del_proceso"] == wanted["_wanted"], "inner").drop(
         "_wanted"
     )
-    numbered = number_rows(rows, newest_first("version", "registro_id"), "orden")
-    return numbered.withColumn("orden", F.col("orden").cast("int"))
+    # Load ids are numbered, not whole rows.
+    numbered = number_rows(rows.select("version", "registro_id"), newest_first("version", "registro_id"), "orden")
+    places = small_side(numbered.select("registro_id", F.col("orden").cast("int").alias("orden")))
+    return rows.join(places, "registro_id").select(*rows.columns, "orden")
 
 
 def dedup_audit_report(spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF):
-    """The dedup audit figures at both grains as one table of (grano, medida, valor)."""
-    r = _recent(spark, tables_dir, cutoff)
-    flagged = removal_flags(r, GRAINS)
-    c = _removal_counts(flagged)
-    fact = flagged.where("kept_adjudicacion").select(*AWARD_KEY)
-    parts = []
-    for grain, keys in GRAINS.items():
-        dup = duplicate_keys(r, keys).agg(F.count(F.lit(1)).alias("v"))
-        shared = repeated_rows(fact, keys).select(F.col("valor").alias("v"))
-        measures = c.select(
-            F.inline(
-                F.array(
-                    F.struct(F.lit("filas_antes").alias("medida"), F.col("antes").alias("v")),
-                    F.struct(
-                        F.lit("filas_despues").alias("medida"),
-                        F.col(f"despues_{grain}").alias("v"),
-                    ),
-                    F.struct(
-                        F.lit("filas_eliminadas").alias("medida"),
-                        (F.col("antes") - F.col(f"despues_{grain}")).alias("v"),
-                    ),
-                )
-            )
-        )
-        measures = measures.unionByName(
-            dup.select(F.lit("claves_duplicadas").alias("medida"), "v")
-        ).unionByName(
-            shared.select(F.lit("filas_con_clave_repetida_en_hecho").alias("medida"), "v")
-        )
-        parts.append(measures.select(F.lit(grain).alias("grano"), "medida", "v"))
-    both = c.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("medida"), F.col(m).alias("v"))
-                    for m in ("solo_proceso", "solo_adjudicacion", "ambas")
-                ]
-            )
-        )
-    ).select(F.lit("ambas").alias("grano"), "medida", "v")
-    out = parts[0].unionByName(parts[1]).unionByName(both)
-    return out.select("grano", "medida", F.col("v").cast("bigint").alias("valor"))
+    """The dedup audit figures at both grains as one table of (grano, medida, valor). The fact has one row
+    per pair, so its rows share a process but never a pair."""
+    figures = _grain_figures(_recent(spark, tables_dir, cutoff))
+    rows = [("ambas", m, F.col(m)) for m in ("solo_proceso", "solo_adjudicacion", "ambas")]
+    for grain in GRAINS:
+        after = F.col(f"despues_{grain}")
+        rows += [
+            (grain, "filas_antes", F.col("antes")),
+            (grain, "filas_despues", after),
+            (grain, "filas_eliminadas", F.col("antes") - after),
+            (grain, "claves_duplicadas", F.col(f"claves_{grain}")),
+            (grain, "filas_con_clave_repetida_en_hecho", F.col(f"hecho_{grain}")),
+        ]
+    structs = [
+        F.struct(F.lit(g).alias("grano"), F.lit(m).alias("medida"), v.cast("bigint").alias("valor"))
+        for g, m, v in rows
+    ]
+    return figures.select(F.inline(F.array(*structs)))
+
+
+def award_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived version of every award: its place, the fields it changed and how far the awarded
+    value moved from the version before."""
+    rows = non_null_keys(with_version(archive(spark, tables_dir)), AWARD_KEY)
+    fields = [f for f in SOURCE_FIELDS if f not in AWARD_KEY]
+    return with_changes(rows, AWARD_KEY, fields, money("valor_total_adjudicacion"))
 
 
 __all__ = [
+    "award_version_history",
     "compare_dedup_grains",
     "dedup_audit_report",
     "dedup_summary",
@@ -253,11 +264,3 @@ __all__ = [
     "removed_rows_by_grain",
     "versions_of_process",
 ]
-
-
-def award_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every archived version of every award: its place, the fields it changed and how far the awarded
-    value moved from the version before."""
-    rows = non_null_keys(with_version(archive(spark, tables_dir)), AWARD_KEY)
-    fields = [f for f in SOURCE_FIELDS if f not in AWARD_KEY]
-    return with_changes(rows, AWARD_KEY, fields, money("valor_total_adjudicacion"))

@@ -10,6 +10,7 @@ from licita.functions.numbers import money, whole_number
 from licita.functions.periods import quarter_label, semester_label
 from licita.functions.rows import row_digest
 from licita.functions.timeparse import time_text
+from licita.operators.joins import small_side
 from licita.operators.numbering import number_rows
 from licita.operators.ranges import assign_quarter_period, quarter_ranges as make_quarters
 from licita.operators.ranges import semester_ranges as make_semesters
@@ -138,11 +139,13 @@ def archive_order(df: DataFrame, position: str = "posicion") -> DataFrame:
 def ordered_page(
     spark: SparkSession, tables_dir: str, offset: int = 100_000, limit: int = 100_000
 ) -> DataFrame:
-    """One slice of the archive in publication order: positions offset+1 .. offset+limit."""
-    numbered = archive_order(archive(spark, tables_dir))
-    return numbered.where(
-        (F.col("posicion") > offset) & (F.col("posicion") <= offset + limit)
-    )
+    """One slice of the archive in publication order: positions offset+1 .. offset+limit. Only load ids
+    and dates are ordered; the slice's rows are then fetched by id."""
+    rows = archive(spark, tables_dir)
+    numbered = archive_order(rows.select("registro_id", PUBLISHED))
+    inside = (F.col("posicion") > offset) & (F.col("posicion") <= offset + limit)
+    places = small_side(numbered.where(inside).select("registro_id", "posicion"))
+    return rows.join(places, "registro_id").select(*rows.columns, "posicion")
 
 
 QUARTER_LO = "2015-01-01 00:00:00"

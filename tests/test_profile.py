@@ -42,3 +42,10 @@ def test_ordered_slices_cover_every_row_once(spark, sf_dir):
         part = profile.ordered_page(spark, sf_dir, offset=off, limit=3000)
         seen.extend(r.registro_id for r in part.select("registro_id").collect())
     assert len(seen) == total == len(set(seen))
+
+
+def test_an_ordered_slice_inside_the_table_matches_sql(spark, sf_dir, duck):
+    sql = profile_sql.ORDERED_PAGE_SQL.replace("200000", "1500").replace("100000", "1000")
+    got = profile.ordered_page(spark, sf_dir, offset=1000, limit=500).toPandas()
+    assert len(got) == 500
+    assert_same_rows(got, duck.execute(sql).fetchdf())

@@ -45,7 +45,14 @@ def test_refresh_twice_changes_nothing(spark, sf_dir, scratch):
 def test_refresh_without_lookback_misses_late_rows(spark, sf_dir, scratch):
     with_lb = refresh.daily_refresh(spark, sf_dir, lookback_days=1, out_dir=f"{scratch}/a")
     without = refresh.daily_refresh(spark, sf_dir, lookback_days=0, out_dir=f"{scratch}/b")
-    assert with_lb.where("origen = 'nuevo'").count() >= without.where("origen = 'nuevo'").count()
+    assert with_lb.where("origen = 'nuevo'").count() > without.where("origen = 'nuevo'").count()
+
+
+def test_trial_batch_takes_the_earliest_rows(spark, sf_dir, duck, scratch):
+    got = archive_jobs.trial_batch_roundtrip(spark, sf_dir, n=500, out_dir=scratch).toPandas()
+    sql = refresh_sql.TRIAL_BATCH_ROUNDTRIP_SQL.replace("LIMIT 50000", "LIMIT 500")
+    assert len(got) == 500
+    assert_same_rows(got, duck.execute(sql).fetchdf())
 
 
 def test_refresh_backfills_an_empty_archive(spark, sf_dir, scratch):
