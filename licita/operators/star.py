@@ -9,6 +9,7 @@ left join on the whole tuple.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,17 +143,15 @@ def _columns(dims: Sequence[Dimension]) -> list[str]:
     return list(dict.fromkeys(c for d in dims for c in d.source_columns))
 
 
-def build_dimensions(
-    latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
-) -> dict[str, DataFrame]:
-    """Every dimension in ``dims`` over ``latest`` (one row per (process, award) pair), by name.
-
-    All members are numbered together: tuples in order of the first award carrying them, observed
-    (non-null) days in date order with their calendar parts.
-    """
+def _set_ids(dims: Sequence[Dimension]) -> dict[str, int]:
     columns = _columns(dims)
-    sets = {d.name: _grouping_id(columns, d.source_columns) for d in dims}
-    members, order = dimension_members(latest, dims), []
+    return {d.name: _grouping_id(columns, d.source_columns) for d in dims}
+
+
+def _numbered(members: DataFrame, dims: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """The dimensions of a table of members, all numbered together: tuples in order of the first award
+    carrying them, observed (non-null) days in date order with their calendar parts."""
+    sets, order = _set_ids(dims), []
     if TIME.name in sets:
         days = F.col("_set") == sets[TIME.name]
         members = members.where(~days | F.col("dia_publicacion").isNotNull())
@@ -162,6 +161,34 @@ def build_dimensions(
     return {d.name: _members_of(numbered.where(F.col("_set") == sets[d.name]), d) for d in dims}
 
 
+def build_dimensions(
+    latest: DataFrame, dims: Sequence[Dimension] = ALL_DIMENSIONS
+) -> dict[str, DataFrame]:
+    """Every dimension in ``dims`` over ``latest`` (one row per (process, award) pair), by name."""
+    return _numbered(dimension_members(latest, dims), dims)
+
+
+def extend_dimensions(latest: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ``stored`` dimensions with the members that only ``latest`` has. Stored members keep their
+    ids; new ones follow the highest, in the order in which a new dimension would number them."""
+    dims = [d for d in ALL_DIMENSIONS if d.name in stored]
+    sets = _set_ids(dims)
+    members = materialise(dimension_members(latest, dims))
+    new = []
+    for d in dims:
+        found, side = members.where(F.col("_set") == sets[d.name]), member_side(stored[d.name], d).drop(d.id_col)
+        same = null_safe_on(found, side, [(src, f"_m_{dst}") for src, dst in d.attributes.items()])
+        new.append(found.join(small_side(side), same, "left_anti"))
+    numbered = _numbered(reduce(DataFrame.unionByName, new), dims)
+    highest = {d.name: stored[d.name].agg(F.coalesce(F.max(d.id_col), F.lit(0))).first()[0] for d in dims}
+    return {
+        d.name: stored[d.name].unionByName(
+            numbered[d.name].withColumn(d.id_col, F.col(d.id_col) + highest[d.name])
+        )
+        for d in dims
+    }
+
+
 def _members_of(numbered: DataFrame, dim: Dimension) -> DataFrame:
     attributes = [F.col(src).alias(dst) for src, dst in dim.attributes.items()]
     rows = numbered.select(F.col("_id").alias(dim.id_col), *attributes)
@@ -236,7 +263,7 @@ def integrity_report(
     rows = keyed.join(
         own, null_safe_on(keyed, own, [(k, f"_f_{k}") for k in AWARD_KEY]), "inner"
     )
-    shapes, checks = [], []
+    shapes, counts = [], []
     for dim in ALL_DIMENSIONS:
         members = dimensions[dim.name]
         shapes.append(
@@ -247,30 +274,21 @@ def integrity_report(
                 F.count_distinct(dim.id_col).alias("_ids"),
             ).withColumn("dimension", F.lit(dim.name))
         )
-        side = members.select(
-            F.col(dim.id_col).alias("_m_id"),
-            *[F.col(dst).alias(f"_m_{dst}") for dst in dim.attributes.values()],
-        )
-        side = small_side(side)
-        checked = rows.join(side, rows[dim.id_col] == side["_m_id"], "left")
-        same = F.lit(True)
-        for src, dst in dim.attributes.items():
-            same = same & checked[src].eqNullSafe(checked[f"_m_{dst}"])
-        checks.append(
-            checked.agg(
+        # The member's attributes as one column, so that all dimensions are attached to the same rows.
+        own_values = F.struct(*[F.col(src).alias(dst) for src, dst in dim.attributes.items()])
+        member, found = f"_m_{dim.name}", F.col(f"_m_{dim.name}").isNotNull()
+        side = members.select(dim.id_col, F.struct(*dim.attributes.values()).alias(member))
+        rows = rows.join(small_side(side), dim.id_col, "left")
+        counts.append(
+            F.struct(
+                F.lit(dim.name).alias("dimension"),
                 F.count_if(F.col(dim.id_col).isNull()).alias("claves_nulas"),
-                F.count_if(F.col(dim.id_col).isNotNull() & F.col("_m_id").isNull()).alias(
-                    "huerfanas"
-                ),
-                F.count_if(F.col("_m_id").isNotNull() & ~same).alias("discrepancias"),
-            ).withColumn("dimension", F.lit(dim.name))
+                F.count_if(F.col(dim.id_col).isNotNull() & ~found).alias("huerfanas"),
+                F.count_if(found & ~F.col(member).eqNullSafe(own_values)).alias("discrepancias"),
+            )
         )
-    shape = shapes[0]
-    for s in shapes[1:]:
-        shape = shape.unionByName(s)
-    check = checks[0]
-    for c in checks[1:]:
-        check = check.unionByName(c)
+    shape = reduce(DataFrame.unionByName, shapes)
+    check = rows.agg(F.array(*counts).alias("c")).select(F.inline("c"))
     dense = (F.col("miembros") == 0) | (
         (F.col("_lo") == 1) & (F.col("_hi") == F.col("miembros")) & (F.col("_ids") == F.col("miembros"))
     )

@@ -21,13 +21,18 @@ from licita.operators.star import (
     available_dimensions,
     build_dimension,
     build_dimensions,
+    extend_dimensions,
     fact_table,
     integrity_report,
+    with_publication_day,
 )
-from licita.plans.common import archive, latest_awards
+from licita.operators.latest import latest_per_key, newest_first, non_null_keys
+from licita.operators.upsert import read_if_present
+from licita.plans.common import FETCHED, archive, latest_awards, recent_versions
 from licita.schema import AWARD_KEY, LOAD_FIELDS, PROCESS_KEY, STAR_CUTOFF
-from licita.session import job_dir
+from licita.session import job_dir, materialise
 from licita.sources.files import read_mixed_files
+from licita.sources.tables import read_table
 
 
 class StarCheckError(RuntimeError):
@@ -54,17 +59,60 @@ def build_star(latest: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     fact_path = os.path.join(out_dir, "F_proceso")
     fact_table(base, dims).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
-    checks = star_checks(fact)
-    checks.write.mode("overwrite").parquet(os.path.join(out_dir, "chequeos"))
-    failed = (
-        spark.read.parquet(os.path.join(out_dir, "chequeos"))
-        .where("not cumple")
-        .select("chequeo")
-        .collect()
-    )
+    _require(star_checks(fact), out_dir)
+    return {"fact": fact, "latest": base, **{f"D_{k}": v for k, v in dims.items()}}
+
+
+def stored_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables of a star that ``build_star`` or ``update_star`` wrote, but for its checks."""
+    tables = {"fact": "F_proceso", "latest": "entrada"} | {f"D_{d.name}": f"D_{d.name}" for d in ALL_DIMENSIONS}
+    found = {name: read_if_present(spark, os.path.join(out_dir, path)) for name, path in tables.items()}
+    return {name: table for name, table in found.items() if table is not None}
+
+
+def update_star(
+    spark: SparkSession, stored_dir: str, arriving: DataFrame, out_dir: str, cutoff: str = STAR_CUTOFF
+) -> dict[str, DataFrame]:
+    """Bring the star at ``stored_dir`` up to date with arriving rows and write it to ``out_dir``, a new
+    folder, so that a run that stops midway leaves the stored star whole.
+
+    Dimension members keep their ids, and new ones follow. Only awards with arriving rows are looked up
+    anew; the other fact rows are taken over. Of equal versions the larger load id counts, then the stored
+    row, so updating again with the same rows changes nothing.
+    """
+    star = stored_star(spark, stored_dir)
+    fresh = with_publication_day(non_null_keys(recent_versions(arriving, cutoff), AWARD_KEY))
+    touched = materialise(fresh.select(*AWARD_KEY).distinct())
+    held = star["latest"].join(touched, AWARD_KEY, "left_semi").withColumn("_nuevo", F.lit(0))
+    both = held.unionByName(fresh.select(*star["latest"].columns).withColumn("_nuevo", F.lit(1)))
+    order = [*newest_first(), F.col("_nuevo").asc()]
+    current = materialise(latest_per_key(both, AWARD_KEY, order).drop("_nuevo"))
+
+    written = {}
+
+    def write(name: str, path: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(os.path.join(out_dir, path))
+        written[name] = spark.read.parquet(os.path.join(out_dir, path))
+        return written[name]
+
+    stored = {name.removeprefix("D_"): table for name, table in star.items() if name.startswith("D_")}
+    dims = {
+        name: write(f"D_{name}", f"D_{name}", table) for name, table in extend_dimensions(current, stored).items()
+    }
+    untouched = [star[name].join(touched, AWARD_KEY, "left_anti") for name in ("latest", "fact")]
+    write("latest", "entrada", untouched[0].unionByName(current))
+    fact = write("fact", "F_proceso", untouched[1].unionByName(fact_table(current, dims)))
+    _require(star_checks(fact), out_dir)
+    return written
+
+
+def _require(checks: DataFrame, out_dir: str) -> None:
+    """Write the checks and stop when one of them fails."""
+    path = os.path.join(out_dir, "chequeos")
+    checks.write.mode("overwrite").parquet(path)
+    failed = checks.sparkSession.read.parquet(path).where("not cumple").select("chequeo").collect()
     if failed:
         raise StarCheckError("star checks failed: " + ", ".join(r.chequeo for r in failed))
-    return {"fact": fact, "latest": base, **{f"D_{k}": v for k, v in dims.items()}}
 
 
 def star_checks(fact: DataFrame) -> DataFrame:
@@ -181,6 +229,17 @@ def star_integrity_check(
     return integrity_report(star["latest"], star["fact"], dims)
 
 
+def star_incremental_update(
+    spark: SparkSession, tables_dir: str, cutoff: str = STAR_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Build and store the star over the archive, then bring it up to date with the fetched rows;
+    returns the updated fact. Dimension ids already in use stay as they are."""
+    out = out_dir or job_dir(spark, "estrella-al-dia")
+    first, updated = os.path.join(out, "antes"), os.path.join(out, "despues")
+    build_star(latest_awards(archive(spark, tables_dir), cutoff), first)
+    return update_star(spark, first, read_table(spark, tables_dir, FETCHED), updated, cutoff)["fact"]
+
+
 def awarded_by_quarter_and_department(latest: DataFrame) -> DataFrame:
     """Awarded value and award count per buyer department and publication quarter."""
     return latest.groupBy(

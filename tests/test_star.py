@@ -110,3 +110,39 @@ def test_fact_with_one_large_dimension_matches_sql(spark, sf_dir, duck, scratch)
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
     assert_same_rows(got, duck.execute(star_sql.FACT_SQL).fetchdf())
+
+
+def test_update_keeps_ids_and_changes_nothing_when_repeated(spark, sf_dir, duck, scratch):
+    from licita.plans.common import FETCHED
+    from licita.sources.tables import read_table
+
+    updated = star.star_incremental_update(spark, sf_dir, out_dir=scratch).toPandas()
+    assert_same_rows(updated, duck.execute(star_sql.UPDATED_FACT_SQL).fetchdf())
+    arriving = read_table(spark, sf_dir, FETCHED)
+    again = star.update_star(spark, f"{scratch}/despues", arriving, f"{scratch}/otra-vez")
+    assert_same_rows(again["fact"].toPandas(), updated)
+    for name in ("D_entidad", "D_tiempo"):
+        before, after = (spark.read.parquet(f"{scratch}/{run}/{name}") for run in ("antes", "despues"))
+        assert before.exceptAll(after).isEmpty() and after.count() == again[name].count()
+    assert after.count() > before.count()
+
+
+def test_integrity_report_finds_planted_faults(spark, sf_dir, scratch):
+    """Made-up damage to three fact rows: no buyer, a buyer that doesn't exist, another row's buyer."""
+    from pyspark.sql import functions as F
+
+    from licita.operators.star import ALL_DIMENSIONS, integrity_report
+
+    star.star_schema_build(spark, sf_dir, out_dir=scratch)
+    tables = star.stored_star(spark, scratch)
+    rows = tables["fact"].orderBy(*star.AWARD_KEY).limit(3).select(*star.AWARD_KEY, "entidad_id").collect()
+    damage = F.col("entidad_id")
+    for row, value in zip(rows, (F.lit(None), F.lit(10**9), F.lit(rows[2].entidad_id % 50 + 1))):
+        here = (F.col("id_del_proceso") == row.id_del_proceso) & (F.col("id_adjudicacion") == row.id_adjudicacion)
+        damage = F.when(here, value).otherwise(damage)
+    fact = tables["fact"].withColumn("entidad_id", damage)
+    dims = {d.name: tables[f"D_{d.name}"] for d in ALL_DIMENSIONS}
+    report = {r.dimension: (r.claves_nulas, r.huerfanas, r.discrepancias) for r in
+              integrity_report(tables["latest"], fact, dims).collect()}
+    assert report.pop("entidad") == (1, 1, 1)
+    assert set(report.values()) == {(0, 0, 0)}
