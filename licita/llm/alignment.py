@@ -46,9 +46,11 @@ class PieceIds:
     """Token ids of texts that a vocabulary encodes piece by piece, remembered for common pieces.
 
     Subclasses say how a text splits into pieces, encode pieces, and list the ``bytes`` of each id.
+    ``lossless`` vocabularies spell every text, so their ids need no comparison with it.
     """
 
     bytes: list[bytes]
+    lossless = False
 
     def __init__(self):
         self.known: dict[str, bytes | None] = {}
@@ -67,7 +69,7 @@ class PieceIds:
         self.known.update((p, self.older[p]) for p in missing if p in self.older)
         new = [p for p in missing if p not in self.older]
         for piece, ids in zip(new, self.encode(new) if new else []):
-            same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
+            same = self.lossless or b"".join([self.bytes[i] for i in ids]) == piece.encode()
             self.known[piece] = array("i", ids).tobytes() if same else None
 
     def ids(self, texts: list[str]) -> list[bytes | None]:
@@ -75,7 +77,7 @@ class PieceIds:
         split = [self.split(t) for t in texts]
         self._learn(set(chain.from_iterable(split)))
         found = [list(map(self.known.__getitem__, pieces)) for pieces in split]
-        return [None if None in parts else b"".join(parts) for parts in found]
+        return [None if not self.lossless and None in parts else b"".join(parts) for parts in found]
 
 
 class ByteLevelTokens(PieceIds):
@@ -95,6 +97,7 @@ class ByteLevelTokens(PieceIds):
         for entry, i in self.tokenizer.get_vocab().items():
             if all(c in byte_of for c in entry):
                 self.bytes[i] = bytes(byte_of[c] for c in entry)
+        self.lossless = {bytes([b]) for b in range(256)} <= set(self.bytes)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
