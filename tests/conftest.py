@@ -9,6 +9,7 @@ TABLES = [
     "publicaciones",
     "publicaciones_nuevas",
     "paginas_api",
+    "respuestas_descarga",
     "metadatos_api",
     "territorios",
     "encuesta_hogares",
