@@ -57,7 +57,7 @@ _ORDER = np.argsort(_HASHES)
 _SORTED = _HASHES[_ORDER]
 
 _SYMBOLS = np.zeros(256, dtype=bool)
-_SYMBOLS[list(b"[#*$%&|<>]")] = True
+_SYMBOLS[list(b"#*$%&|<>")] = True
 _CLASS = np.full(256, 7, dtype=np.int64)  # other ASCII signs
 _CLASS[list(range(97, 123))] = 0
 _CLASS[list(range(65, 91))] = 1
