@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from licita.session import python_workers_import_package
 
@@ -63,61 +64,77 @@ class WordEncoder:
         parts = json.loads(config)
         steps = (parts.get("normalizer") or {}).get("normalizers", [])
         split = json.dumps(parts.get("pre_tokenizer") or {})
-        self.by_word = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and (
+        word_end = parts["model"].get("end_of_word_suffix")
+        self.by_word = bool(word_end) and [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and (
             '"Removed"' in split and '"add_prefix_space": false' in split
         )
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
-        self.words = _plain(json.dumps(parts | {"normalizer": None})) if self.by_word else None
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
-        if self.words:
-            self.model = self.words.model
-            self.packed = [i.to_bytes(4, "little") for i in range(self.words.get_vocab_size())]
-            signs = self.words.encode_batch([".", ","], add_special_tokens=False)
-            self.signs = {s: np.array(f.ids, dtype="<u4").tobytes() for s, f in zip(".,", signs)}
-
-    def _splits(self, text: str) -> bool:
-        if not self.by_word or any(token in text for token in self.special):
-            return False
+        if self.by_word:
+            # The same vocabulary for words of letters only, which the split pattern keeps whole.
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = CharDelimiterSplit(" ")
+            vocabulary = parts["model"]["vocab"]
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
+            self.signs = dict(zip(".,", self._whole([".", ","])))
+
+    def _words(self, text: str) -> list[str] | None:
+        """The lower-cased words between spaces, or None for a text that needs the library."""
+        if not self.by_word:
+            return None
+        lower = text.lower()
+        # A word that only lower-casing turns into a special token isn't one.
+        if any(token in lower for token in self.special):
+            return None
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return False
-        return True
+            return None
+        return lower.replace("\n", " ").split(" ")
 
-    def _letters(self, word: str) -> bytes:
-        """The ids of a word of letters only, which the split pattern keeps whole."""
-        if word not in self.known:
-            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            self.known[word] = b"".join([self.packed[t.id] for t in self.model.tokenize(signs)])
-        return self.known[word]
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+        return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+
+    def _of_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters only: encoded in one go and cut where a token ends a word."""
+        line = " ".join(
+            [w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_SIGNS) for w in words]
+        )
+        found = self.letters.encode_batch_fast([line], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        every = ids.tobytes()
+        return [every[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.remembered:
             self.older, self.known = self.known, {"": b""}
-        rest = []
+        letters, ended, rest = set(), [], []
         for word in words - self.known.keys():
             if word in self.older:
                 self.known[word] = self.older[word]
             elif word.isalpha():
-                self._letters(word)
+                letters.add(word)
             elif word[-1] in ".," and word[:-1].isalpha():
-                self.known[word] = self._letters(word[:-1]) + self.signs[word[-1]]
+                ended.append(word)
+                letters.add(word[:-1])
             else:
                 rest.append(word)
-        if rest:
-            for word, found in zip(rest, self.words.encode_batch_fast(rest, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        plain = list(letters - self.known.keys())
+        self.known.update(zip(plain, self._of_letters(plain)))
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.signs[word[-1]]
+        self.known.update(zip(rest, self._whole(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.lower().replace("\n", " ").split(" ") if self._splits(t) else None for t in texts]
+        split = [self._words(t) for t in texts]
         self._learn(set().union(*(s for s in split if s)))
-        whole = [t for t, s in zip(texts, split) if s is None]
-        rest = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False) if whole else [])
+        whole = iter(self._whole([t for t, s in zip(texts, split) if s is None]))
         return [
-            np.array(next(rest).ids, dtype="<u4").tobytes()
-            if words is None
-            else b"".join(map(self.known.__getitem__, words))
+            next(whole) if words is None else b"".join(map(self.known.__getitem__, words))
             for words in split
         ]
 

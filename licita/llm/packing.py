@@ -27,16 +27,26 @@ CAPACITY = 2048
 END_ID = 0
 
 
-def token_pieces(docs: DataFrame, config: str, capacity: int = CAPACITY) -> DataFrame:
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    values, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())
+
+
+def token_pieces(
+    docs: DataFrame, config: str, capacity: int = CAPACITY, as_checksums: bool = False
+) -> DataFrame:
     """The pieces of every text: ``doc_id, piece, start, length``, their token ``ids`` and the
     piece's number among those of its length in its task (``task, nth``).
 
+    With ``as_checksums`` the ids are left where they are made: in their place stands
+    ``ids_crc32``, the CRC-32 of the piece's ids as little-endian 32-bit integers.
     A text (null: empty) becomes its token ids and one ``END_ID``, cut every ``capacity`` ids.
     """
     python_workers_import_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(config)
     names = ["doc_id", "piece", "start", "length", "task", "nth"]
     kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4]
+    last, last_kind = ("ids_crc32", "bigint") if as_checksums else ("ids", "array<int>")
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +68,16 @@ def token_pieces(docs: DataFrame, config: str, capacity: int = CAPACITY) -> Data
                 # Pieces follow each other, so their ids are one array cut at the lengths.
                 cuts = np.cumsum([0, *[r[3] for r in rows]], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(every), dtype="<i4"))
+                ids = pa.ListArray.from_arrays(pa.array(cuts), ids)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-                    + [pa.ListArray.from_arrays(pa.array(cuts), ids)],
-                    names=[*names, "ids"],
+                    + [_checksums(ids) if as_checksums else ids],
+                    names=[*names, last],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
         pieces,
-        "doc_id bigint, piece int, start bigint, length bigint, task bigint, nth bigint, ids array<int>",
+        f"doc_id bigint, piece int, start bigint, length bigint, task bigint, nth bigint, {last} {last_kind}",
     )
 
 
@@ -173,11 +184,8 @@ def with_checksums(packed: DataFrame) -> DataFrame:
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            values, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-            found = [zlib.crc32(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in columns], pa.array(found, pa.int64())],
+                [*[batch.column(c) for c in columns], _checksums(batch.column("ids"))],
                 names=[*columns, "ids_crc32"],
             )
 

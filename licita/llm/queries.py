@@ -43,9 +43,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, cut and packed into sequences of 2048, with a checksum of the
     ids of each piece and its place."""
     pieces = packing.token_pieces(
-        read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(TOKENIZER)
+        read_table(spark, tables_dir, "documents"), bpe.tokenizer_json(TOKENIZER), as_checksums=True
     )
-    return packing.with_checksums(packing.pack(pieces)).select(
+    return packing.pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 

@@ -91,13 +91,19 @@ _PATTERNS = dict(zip(KINDS, [ASSIGN, ACCESS, HEX, CANDIDATE]))
 
 
 def _pieces(text: Column, kind: str) -> Column:
-    """The text cut at its matches: what stands before each, and the match (null at the end)."""
-    pattern = _PATTERNS[kind]
-    return F.zip_with(
-        F.split(text, pattern, -1),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda before, found: F.struct(before.alias("before"), found.alias("found")),
-    )
+    """The text cut at its matches: what stands before each, and the match (null at the end).
+
+    The text is bound first: it may be an expression that is costly to evaluate twice."""
+    pattern = F.lit(_PATTERNS[kind])
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(
+            F.split(whole, pattern, -1),
+            F.regexp_extract_all(whole, pattern, F.lit(0)),
+            lambda before, found: F.struct(before.alias("before"), found.alias("found")),
+        )
+
+    return _let(text, cut)
 
 
 def _spans(text: Column, kind: str, log_ratios: Column | None = None) -> Column:

@@ -37,6 +37,23 @@ def test_tree_encoding_equals_the_library(spark, config, library):
         assert (row.ids, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_word_encoding_equals_the_library(config, library):
+    # Made-up words: upper-case text that only looks like a special token, letters beyond ASCII.
+    texts = [*[t or "" for t in TEXTS], "a <|ENDOFTEXT|> b", "Ñandú, ñandú. Año,año. ª µm,", "\xa0x\x85y\tz,"]
+    encoder = bpe.WordEncoder(config, remembered=50)
+    for text in [*texts, *texts]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == ids
+
+
+def test_checksums_made_with_the_pieces(spark, config):
+    docs = documents(spark, TEXTS)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    after = packing.with_checksums(packing.token_pieces(docs, config)).select(columns).collect()
+    made = packing.token_pieces(docs, config, as_checksums=True).select(columns).collect()
+    assert sorted(made) == sorted(after)
+
+
 def test_packing_round_trip(spark, config, library):
     table = packing.pack(packing.token_pieces(documents(spark, TEXTS), config))
     packed = table.collect()
