@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-# JSON text in pieces: quoted strings, numbers, and what lies between.
-PIECES = r'"(?:[^"\\]|\\.)*"|[-+.0-9E]+|[^-+.0-9E"]+'
+# JSON text in pieces: quoted strings, numbers, and what lies between. Strings match possessively:
+# Java's matcher otherwise calls itself for every character and a long one overflows the stack.
+PIECES = r'"(?:[^"\\]++|\\.)*+"|[-+.0-9E]+|[^-+.0-9E"]+'
 
 
 def _number_text(piece: Column) -> Column:

@@ -35,6 +35,13 @@ def test_variants_are_equal_exactly_when_their_contents_are(spark):
             assert (texts[i] == texts[j]) == (canonical(json.loads(a)) == canonical(json.loads(b))), (a, b)
 
 
+def test_long_texts_are_compared_whole(spark):
+    text = F.concat(F.lit('"'), F.repeat(F.lit('1.0 \\" '), F.lit(200_000)), F.col("id"), F.lit('"'))
+    rows = spark.range(2).select(F.parse_json(text).alias("v"))
+    texts = [r[0] for r in rows.select(comparable(F.col("v"), rows.schema["v"].dataType)).collect()]
+    assert [len(t) for t in texts] == [1_400_003] * 2 and texts[0] != texts[1]
+
+
 def test_differing_columns_take_nested_columns(spark):
     rows = spark.sql("""
         SELECT * FROM VALUES
