@@ -1,6 +1,7 @@
 """Small made-up inputs at the edges of what the parsers, periods and writers accept."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,19 @@ def test_merging_with_another_bucket_count_keeps_one_row_per_key(spark, scratch)
     assert merged.agg(F.count("*"), F.min("version")).first()[:] == (100, 2)
 
 
+def test_merging_stores_no_second_copy_of_the_table(spark, scratch):
+    order = newest_first("version", "registro_id")
+    rows = spark.range(200).select(F.col("id").cast("string").alias("k"), F.col("id").alias("registro_id"), F.lit(1).alias("version"))
+    upsert(spark, f"{scratch}/t", rows, ["k"], order, buckets=4)
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = sorted(os.listdir(shared))
+    newer = rows.where("registro_id >= 150").withColumn("version", F.lit(2))
+    again = newer.unionByName(newer.withColumn("version", F.lit(0)))
+    merged = upsert(spark, f"{scratch}/t", again, ["k"], order)
+    assert merged.groupBy("version").count().orderBy("version").collect() == [(1, 150), (2, 50)]
+    assert sorted(os.listdir(shared)) == before
+
+
 def test_a_new_column_survives_the_refresh(spark, scratch):
     fields = {c: F.lit(None).cast("string") for c in SOURCE_FIELDS}
     old = spark.range(3).select(F.col("id").alias("registro_id")).withColumns(fields)
