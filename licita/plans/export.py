@@ -1,7 +1,7 @@
 """Loading the source's bulk CSV export into the archive.
 
-The export's headers are display names; the dataset's metadata gives the field name of each. Texts may
-hold line breaks, so a file is read by one task: exports of several files load in parallel.
+The export's headers are display names; the dataset's metadata gives the field name of each. Many tasks
+read a file together, although its texts may hold line breaks.
 """
 
 import os
@@ -14,6 +14,7 @@ from licita.schema import PUBLISHED
 from licita.session import job_dir
 from licita.sources.archive import read_archive, write_partitions
 from licita.sources.catalog import column_catalog, latest_snapshot
+from licita.sources.csv_records import csv_records
 
 ROW_ID = "registro_id"
 QUARTERS = ["anio", "trimestre"]
@@ -30,12 +31,17 @@ def field_names(snapshots: DataFrame) -> dict[str, str]:
 def read_export(spark: SparkSession, path: str, names: dict[str, str]) -> DataFrame:
     """The rows of a CSV export as text under their field names; headers that ``names`` lacks stay. Empty
     text loads as null, everything else exactly as exported."""
-    raw = spark.read.csv(
-        path, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+    written = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    # Only the first record is read for the headers.
+    columns = spark.read.options(**written).csv(path, header=True, multiLine=True).columns
+    columns[-1] = columns[-1].removesuffix("\r")
+    places = [f"c{i}" for i in range(len(columns))]
+    parse = written | {"mode": "FAILFAST", "multiLine": "true", "lineSep": "\n"}
+    row = F.from_csv("registro", ", ".join(f"{place} string" for place in places), parse)
+    rows = csv_records(spark, path, columns).select(row.alias("fila")).select("fila.*")
+    return rows.select(
+        *[F.nullif(place, F.lit("")).alias(names.get(column, column)) for place, column in zip(places, columns)]
     )
-    fields = raw.toDF(*[names.get(column, column) for column in raw.columns])
-    return fields.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in fields.columns])
 
 
 def load_export(
