@@ -133,7 +133,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (with ``length, task, nth``) with the ``sequence_id`` and ``offset`` of each.
 
     A sequence is the ``ids`` of its pieces in the order of their offsets."""
-    pieces = written(pieces, "pieces")
+    # Few texts at once, since every task holds a batch of them on both sides.
+    pieces = written(pieces, "pieces", batch_rows=4 * TEXTS_AT_ONCE)
     # Written, so that its true size is known and the pieces stay in place while it is small.
     per_task = written(
         pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece-counts"
@@ -148,33 +149,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = pieces.sparkSession.sparkContext.broadcast(plan_sequences(counts))
     columns = [c for c in pieces.columns if c not in ("task", "nth")]
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(length: pa.Array, number: pa.Array) -> pa.Array:
         rows = plan.value
         starts = np.searchsorted(rows[:, 0], np.arange(capacity + 2))
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            number = batch.column("number").to_numpy()
-            at = np.zeros(len(length), dtype=np.int64)
-            for value in np.unique(length):
-                own = length == value
-                firsts = rows[starts[value] : starts[value + 1], 1]
-                at[own] = starts[value] + np.searchsorted(firsts, number[own], side="right") - 1
-            _, first, each, sequence, offset = rows[at].T
-            nth = number - first
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch.column(c) for c in columns],
-                    pa.array(sequence + nth // each),
-                    pa.array(offset + nth % each * length),
-                ],
-                names=[*columns, "sequence_id", "offset"],
-            )
-
-    numbered = pieces.join(before, ["length", "task"]).select(
-        *columns, (F.col("nth") + F.col("before")).alias("number")
+        length, number = length.to_numpy(), number.to_numpy()
+        at = np.zeros(len(length), dtype=np.int64)
+        for value in np.unique(length):
+            own = length == value
+            firsts = rows[starts[value] : starts[value + 1], 1]
+            at[own] = starts[value] + np.searchsorted(firsts, number[own], side="right") - 1
+        _, first, each, sequence, offset = rows[at].T
+        nth = number - first
+        return pa.StructArray.from_arrays(
+            [pa.array(sequence + nth // each), pa.array(offset + nth % each * length)],
+            names=["sequence_id", "offset"],
+        )
+
+    # Only lengths and numbers go through Python; the ids stay where they are.
+    place = F.arrow_udf(places, "sequence_id bigint, offset bigint")
+    return (
+        pieces.join(before, ["length", "task"])
+        .select(*columns, place("length", F.col("nth") + F.col("before")).alias("place"))
+        .select(*columns, "place.*")
     )
-    schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(places, schema)
 
 
 def with_checksums(packed: DataFrame) -> DataFrame:
