@@ -9,13 +9,16 @@ threshold; linked texts form groups through any chain of links. Steps:
    differing bits of two sketches estimates how many samples differ, precisely where similarity
    is high.
 2. Texts with the same set form one class; only one fingerprint per class goes on.
-3. Classes that agree in a whole band share a bucket. Members are compared with two members of
-   each bucket, never all with all: the smallest identity, which the many buckets of a large
-   group often share, and one chosen at random. The sketches drop dissimilar pairs inside the
-   join and the rest are confirmed on their full shingle sets.
-4. Links join classes into components. Where a bucket still holds several components, every
-   member outside the largest one is compared with the members of the others, so no link that
-   could join two components is left out.
+3. Classes that agree in a whole band share a bucket. Members are compared with two central
+   classes per bucket, never all with all. A class is central if its buckets are full: in a large
+   group of near copies that is the text with the fewest changes, to which nearly all others that
+   have any link are linked. The buckets of such a group share this center. The sketches drop
+   dissimilar pairs inside the join and the rest are confirmed on their full shingle sets.
+4. Links join classes into components. Where the classes around a center are still in several,
+   every one outside the largest is compared with those of the others, so no link that could join
+   two components is left out. In a large group, most of these pairs are ruled out by how each
+   class differs from the center: differences that no other class has set any two of them apart
+   (see ``_differences``).
 
 With 30 bands of 5 samples a pair at the threshold of 0.8 shares no band with probability 7e-6.
 """
@@ -199,16 +202,17 @@ def _close(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _confirmed(
-    pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int
-) -> DataFrame:
-    """The pairs ``a, b`` of classes that are similar enough on their full shingle sets."""
-    pairs = written(pairs.select("a", "b").distinct(), "candidate-pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("shingle_class")).distinct()
+def _sets_of(used: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``shingle_class, shingles`` of the classes in ``used``, which may repeat them."""
     wanted = written(
-        classes.join(used, "shingle_class").select("shingle_class", "text_hash"), "paired-classes"
+        classes.join(used.distinct(), "shingle_class").select("shingle_class", "text_hash"),
+        "wanted-classes",
     )
-    sets = written(_shingle_sets(docs, wanted, shingle_words), "shingle-sets")
+    return written(_shingle_sets(docs, wanted, shingle_words), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of classes that are similar enough on their full shingle sets."""
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     total = F.size("x.shingles") + F.size("y.shingles") - shared
     return (
@@ -219,10 +223,77 @@ def _confirmed(
     )
 
 
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``center, shingle_class, differing, common`` for each ``center, shingle_class`` of
+    ``members``: how many shingles are in only one of the two sets, and how many of those
+    differences another member with the same center has too."""
+    apart = written(
+        members.select("center", "shingle_class")
+        .join(sets, "shingle_class")
+        .join(sets.select(F.col("shingle_class").alias("center"), F.col("shingles").alias("others")), "center")
+        .select(
+            "center",
+            "shingle_class",
+            F.concat(
+                F.array_except("shingles", "others"), F.array_except("others", "shingles")
+            ).alias("apart"),
+        ),
+        "differences",
+    )
+    alone = (
+        apart.select("center", "shingle_class", F.explode("apart").alias("shingle"))
+        .groupBy("center", "shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("shingle_class").alias("shingle_class"))
+        .where("n = 1")
+        .groupBy("center", "shingle_class")
+        .agg(F.count(F.lit(1)).alias("alone"))
+    )
+    differing = F.size("apart")
+    return apart.join(alone, ["center", "shingle_class"], "left").select(
+        "center",
+        "shingle_class",
+        differing.alias("differing"),
+        (differing - F.coalesce("alone", F.lit(0))).alias("common"),
+    )
+
+
+def _can_agree(a: str, b: str, percent: int) -> Column:
+    """Whether two members with the same center can be similar enough: of their differences from
+    it they share at most the smaller ``common``, and all others lie between the two."""
+    least = (
+        F.col(f"{a}.differing")
+        + F.col(f"{b}.differing")
+        - 2 * F.least(f"{a}.common", f"{b}.common")
+    )
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return least * (100 + percent) <= both * (100 - percent)
+
+
 def _pair(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
 
 
+def _with_centers(members: DataFrame) -> DataFrame:
+    """``members`` (``bucket, shingle_class, members``) with two classes to compare each with:
+    ``own_center``, the most central member of the bucket, and ``center``, the most central class
+    that any member of the bucket shares some bucket with."""
+    weights = members.groupBy("shingle_class").agg(F.sum("members").alias("weight"))
+    central = F.max(F.struct("weight", "shingle_class"))
+    own = members.join(weights, "shingle_class").groupBy("bucket").agg(central.alias("own"))
+    members = written(members.join(own, "bucket").select("bucket", "shingle_class", "own"), "own-centers")
+    met = members.groupBy("shingle_class").agg(F.max("own").alias("met"))
+    centers = members.join(met, "shingle_class").groupBy("bucket").agg(F.max("met").alias("met"))
+    return written(
+        members.join(centers, "bucket").select(
+            "bucket",
+            "shingle_class",
+            F.col("met.shingle_class").alias("center"),
+            F.col("own.shingle_class").alias("own_center"),
+        ),
+        "centers",
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, group_key`` for every row of ``docs``
     (``doc_id``, ``text``).
@@ -243,24 +314,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     narrow = classes.select("shingle_class", "n_shingles", "sketch")
 
     buckets = classes.select("shingle_class", F.explode("bands").alias("bucket"))
-    shuffled = F.col("shingle_class").bitwiseXOR(F.col("bucket"))
-    hubs = (
-        buckets.groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("members"),
-            F.min("shingle_class").alias("hub_1"),
-            F.max(shuffled).alias("hi"),
-        )
-        .where("members > 1")
-        .select(
-            "bucket",
-            "hub_1",
-            F.col("hi").bitwiseXOR(F.col("bucket")).alias("hub_2"),
-        )
-    )
-    members = written(buckets.join(hubs, "bucket"), "bucket-members")
+    full = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = _with_centers(written(buckets.join(full, "bucket"), "bucket-members"))
     to_hubs = (
-        members.select("shingle_class", F.explode(F.array("hub_1", "hub_2")).alias("hub"))
+        members.select("shingle_class", F.explode(F.array("center", "own_center")).alias("hub"))
         .where("shingle_class <> hub")
         .select(*_pair("shingle_class", "hub"))
         .distinct()
@@ -268,50 +325,55 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .join(narrow.alias("y"), F.col("b") == F.col("y.shingle_class"))
         .where(_close("x", "y", percent))
     )
-    links = _confirmed(to_hubs, classes, docs, shingle_words, percent)
+    to_hubs = written(to_hubs.select("a", "b"), "candidate-pairs")
+    used = to_hubs.select(F.explode(F.array("a", "b")).alias("shingle_class"))
+    links = _confirmed(to_hubs, _sets_of(used, classes, docs, shingle_words), percent)
     groups = written(connected_components(links), "groups")
 
-    labelled = members.join(
-        groups, F.col("shingle_class") == F.col("node"), "left"
-    ).select(
-        "bucket",
-        "shingle_class",
-        F.coalesce("component", "shingle_class").alias("component"),
-        F.col("shingle_class").isin(F.col("hub_1"), F.col("hub_2")).alias("is_hub"),
+    labelled = written(
+        members.where("shingle_class <> center")
+        .select("center", "shingle_class")
+        .distinct()
+        .join(groups, F.col("shingle_class") == F.col("node"), "left")
+        .select("center", "shingle_class", F.coalesce("component", "shingle_class").alias("component")),
+        "labelled-members",
     )
-    labelled = written(labelled, "labelled-members")
     largest = (
-        labelled.groupBy("bucket", "component")
-        .agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("is_hub")).alias("untested"))
-        .groupBy("bucket")
+        labelled.groupBy("center", "component")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("center")
         .agg(
             F.count(F.lit(1)).alias("components"),
-            F.sum("untested").alias("untested"),
             F.max_by("component", F.struct("size", "component")).alias("largest"),
         )
-        .where("components > 1 and untested > 1")
-        .select("bucket", "largest")
+        .where("components > 1")
+        .select("center", "largest")
     )
     open_members = written(
-        labelled.where("not is_hub").join(largest, "bucket").join(narrow, "shingle_class"),
-        "open-buckets",
+        labelled.join(largest, "center").join(narrow, "shingle_class"), "open-members"
     )
+    used = open_members.select(F.explode(F.array("shingle_class", "center")).alias("shingle_class"))
+    sets = _sets_of(used, classes, docs, shingle_words)
+    differences = written(_differences(open_members, sets), "difference-counts")
+    open_members = open_members.join(differences, ["center", "shingle_class"])
     across = (
         open_members.where("component <> largest")
         .alias("x")
         .join(
             open_members.alias("y"),
-            (F.col("x.bucket") == F.col("y.bucket"))
+            (F.col("x.center") == F.col("y.center"))
             & (F.col("x.component") != F.col("y.component"))
             & (
                 (F.col("y.component") == F.col("y.largest"))
                 | (F.col("x.shingle_class") < F.col("y.shingle_class"))
             )
+            & _can_agree("x", "y", percent)
             & _close("x", "y", percent),
         )
         .select(*_pair("x.shingle_class", "y.shingle_class"))
+        .distinct()
     )
-    more = _confirmed(across, classes, docs, shingle_words, percent)
+    more = _confirmed(written(across, "candidate-pairs"), sets, percent)
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     groups = connected_components(joined)
 
